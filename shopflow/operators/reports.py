@@ -138,7 +138,7 @@ def _side_by_side(parts: Sequence[tuple[DataFrame, dict[str, Column]]]) -> DataF
     Each input contributes its own measure columns (NULL in the others); the
     inputs are unioned and summed once, so no join of the totals is needed.
     """
-    names = [n for _, cols in parts for n in cols]
+    names = list(dict.fromkeys(n for _, cols in parts for n in cols))
     stacked = None
     for df, cols in parts:
         types = {n: c for n, c in cols.items()}

@@ -367,15 +367,48 @@ def publish_tables(spark: SparkSession, source_dir: str, schema: str = "retail",
     namespace = f"{schema}_{environment}"
     refresh_all(spark, source_dir, as_of, namespace)
     meta = {t: table_properties(spark, f"{namespace}.{t}") for t in TABLES}
+    comments = {t: spark.catalog.getTable(f"{namespace}.{t}").description for t in TABLES}
 
     def describe(t):
         return [
             F.lit(namespace).alias("namespace"),
             F.lit(t).alias("table_name"),
             F.lit(meta[t].get("quality")).alias("quality"),
-            F.lit(meta[t].get("comment")).alias("comment"),
+            F.lit(comments[t]).cast("string").alias("comment"),
         ]
 
     return _counts(spark, namespace, extra=describe).select(
         "namespace", "table_name", "quality", "comment", "row_count"
     )
+
+
+# ---------------------------------------------------------------- layout
+
+
+def rewrite_clustered(spark: SparkSession, table: str, cols, files: int | None = None,
+                      namespace: str = NAMESPACE) -> DataFrame:
+    """Rewrite an existing table clustered on ``cols``; rows and properties are kept.
+
+    The table is both input and output, so its rows are first checkpointed
+    under ``spark.checkpoint.dir``, which cuts the lineage to the old files.
+    """
+    fq = f"{namespace}.{table}"
+    props = {k: v for k, v in table_properties(spark, fq).items() if not k.startswith("transient")}
+    rows = spark.table(fq).checkpoint(eager=True)
+    return store_table(rows, table, namespace, layout=cols, files=files, properties=props)
+
+
+def zorder_silver_orders(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF,
+                         files: int | None = None, namespace: str = NAMESPACE) -> DataFrame:
+    """Store silver orders clustered jointly on order_id, customer_id and order_ts."""
+    raw = _raw(spark, source_dir, entities=("orders",))["orders"]
+    df, obs, rules = build_silver("orders", raw, as_of_literal(as_of))
+    return store_layer_table(df, "silver_orders", namespace, observation=obs, rules=rules, files=files)
+
+
+def zorder_silver_products(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF,
+                           files: int | None = None, namespace: str = NAMESPACE) -> DataFrame:
+    """Store silver products clustered jointly on product_id and category."""
+    raw = _raw(spark, source_dir, entities=("products",))["products"]
+    df, obs, rules = build_silver("products", raw, as_of_literal(as_of))
+    return store_layer_table(df, "silver_products", namespace, observation=obs, rules=rules, files=files)
