@@ -8,14 +8,16 @@ values of every layout column then land in the same few files.
 
 Bucket bounds are approximate quantiles, computed in one distributed
 aggregation whose result is a fixed-size array (255 bounds per column), so
-what reaches the driver does not grow with the data. Strings are ranked by
-their first seven UTF-8 bytes; NULL goes to bucket 0, the low end.
+what reaches the driver does not grow with the data. Rows are bucketed with
+Spark ML's ``Bucketizer`` (a JVM binary search over the bounds). Strings are
+ranked by their first seven UTF-8 bytes; NULL goes to bucket 0, the low end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,25 +49,33 @@ def quantile_bounds(df: DataFrame, cols: Sequence[str], bits: int = BUCKET_BITS)
     n = 2**bits
     probs = [i / n for i in range(1, n)]
     row = df.agg(
-        *[F.percentile_approx(ordinal(df, c), probs, 10_000).alias(c) for c in cols]
+        *[F.percentile_approx(ordinal(df, c), probs, 4 * n).alias(c) for c in cols]
     ).first()
     return {c: sorted({float(v) for v in (row[c] or [])}) for c in cols}
 
 
-def _bucket_tree(v: Column, bounds: list[float], lo: int, hi: int) -> Column:
-    # Binary search over the bounds: the bucket is the number of bounds <= v.
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(v >= F.lit(bounds[mid - 1]), _bucket_tree(v, bounds, mid, hi)).otherwise(
-        _bucket_tree(v, bounds, lo, mid - 1)
-    )
-
+def with_buckets(df: DataFrame, cols: Sequence[str], bounds: dict[str, list[float]],
+                 prefix: str = "__bucket_") -> DataFrame:
+    """``df`` plus one integer bucket column per layout column (``prefix + i``).
 
-def bucket(df: DataFrame, name: str, bounds: list[float]) -> Column:
-    """The 0-based quantile bucket of a column; NULL maps to 0."""
-    v = ordinal(df, name)
-    return F.coalesce(_bucket_tree(v, bounds, 0, len(bounds)), F.lit(0))
+    The bucket is the number of bounds at or below the value; NULL maps to 0.
+    """
+    ords = [f"__ordinal_{i}" for i in range(len(cols))]
+    outs = [f"{prefix}{i}" for i in range(len(cols))]
+    staged = df.select(
+        "*",
+        *[F.coalesce(ordinal(df, c), F.lit(float("-inf"))).alias(o) for c, o in zip(cols, ords)],
+    )
+    bucketizer = Bucketizer(
+        splitsArray=[[float("-inf")] + (bounds[c] or [0.0]) + [float("inf")] for c in cols],
+        inputCols=ords,
+        outputCols=[o + "_d" for o in outs],
+        handleInvalid="keep",
+    )
+    done = bucketizer.transform(staged)
+    return done.select(
+        *df.columns, *[F.col(o + "_d").cast("int").alias(o) for o in outs]
+    )
 
 
 def zorder_key(buckets: Sequence[Column], bits: int = BUCKET_BITS) -> Column:
@@ -96,7 +106,9 @@ def cluster(df: DataFrame, cols: Sequence[str], files: int | None = None) -> Dat
     if len(cols) == 1:
         return df.repartitionByRange(*parts, F.col(cols[0]), spread).sortWithinPartitions(cols[0])
     bounds = quantile_bounds(df, cols)
-    keyed = df.withColumn(Z_KEY, zorder_key([bucket(df, c, bounds[c]) for c in cols]))
+    bucketed = with_buckets(df, cols, bounds)
+    names = [f"__bucket_{i}" for i in range(len(cols))]
+    keyed = bucketed.withColumn(Z_KEY, zorder_key([F.col(n) for n in names])).drop(*names)
     return (
         keyed.repartitionByRange(*parts, F.col(Z_KEY), spread)
         .sortWithinPartitions(Z_KEY, *cols)

@@ -72,6 +72,7 @@ def store_layer_table(
         comment=COMMENTS[table],
         layout=TABLE_LAYOUTS[table],
         files=files,
+        reuse_input=layer_of(table) == "gold",
     )
     if observation is not None:
         counts = observation.get

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators.layout import cluster
@@ -78,6 +79,7 @@ def store_table(
     fmt: str = "parquet",
     root: str | None = None,
     properties: Mapping[str, str] | None = None,
+    reuse_input: bool = False,
 ) -> DataFrame:
     """Replace table ``namespace.name`` with ``df`` and return it read back.
 
@@ -85,17 +87,28 @@ def store_table(
     :func:`shopflow.operators.layout.cluster`); ``quality`` and ``comment``
     become table properties. The write is an overwrite, so a rerun replaces
     the table rather than appending to it.
+
+    Clustering reads its input more than once (bounds, range sampling, the
+    write). ``reuse_input`` keeps the computed input on the executors (memory,
+    spilling to disk) for those passes, which pays off when ``df`` is an
+    expensive join or aggregate rather than a scan.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace, root)
     fq = f"{namespace}.{name}"
-    out = cluster(df, layout, files) if layout else df
-    (
-        out.write.mode("overwrite")
-        .format(fmt)
-        .option("path", table_location(spark, namespace, name, root))
-        .saveAsTable(_ident(fq))
-    )
+    cached = reuse_input and bool(layout)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if cached else df
+    try:
+        out = cluster(source, layout, files) if layout else source
+        (
+            out.write.mode("overwrite")
+            .format(fmt)
+            .option("path", table_location(spark, namespace, name, root))
+            .saveAsTable(_ident(fq))
+        )
+    finally:
+        if cached:
+            source.unpersist()
     props = dict(properties or {})
     if quality:
         props["quality"] = quality
