@@ -27,7 +27,7 @@ def job(name):
 
 
 @pytest.mark.parametrize("name", BATCH)
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_job_matches_sql(spark, data_root, name, folder):
     path = f"{data_root}/{folder}"
     df = job(name)(spark, path)
