@@ -66,21 +66,8 @@ def _enrich(entity: str, df: DataFrame, as_of, ingestion_time: str) -> DataFrame
     return enriched
 
 
-def run_stream(
-    spark: SparkSession,
-    source: DataFrame,
-    target: str,
-    checkpoint: str,
-    metrics_name: str | None = None,
-    fmt: str = "parquet",
-) -> list[dict]:
-    """Append ``source`` (a streaming DataFrame) to ``target`` until every
-    available file is processed, then stop.
-
-    Returns one dict per micro-batch: ``batch_id``, ``input_rows`` and the
-    ``metrics`` observed under ``metrics_name``.
-    """
-    query = (
+def _start(source: DataFrame, target: str, checkpoint: str, fmt: str):
+    return (
         source.writeStream.format(fmt)
         .outputMode("append")
         .option("path", target)
@@ -88,6 +75,9 @@ def run_stream(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def _finish(query, metrics_name: str | None) -> list[dict]:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -104,7 +94,40 @@ def run_stream(
     return out
 
 
-def incremental_silver(
+def run_stream(
+    spark: SparkSession,
+    source: DataFrame,
+    target: str,
+    checkpoint: str,
+    metrics_name: str | None = None,
+    fmt: str = "parquet",
+) -> list[dict]:
+    """Append ``source`` (a streaming DataFrame) to ``target`` until every
+    available file is processed, then stop.
+
+    Returns one dict per micro-batch: ``batch_id``, ``input_rows`` and the
+    ``metrics`` observed under ``metrics_name``.
+    """
+    return _finish(_start(source, target, checkpoint, fmt), metrics_name)
+
+
+@dataclass
+class StreamSpec:
+    """One stream of a multi-stream run: source, target, checkpoint, metrics name."""
+
+    source: DataFrame
+    target: str
+    checkpoint: str
+    metrics_name: str | None = None
+
+
+def run_streams(specs: list[StreamSpec], fmt: str = "parquet") -> list[list[dict]]:
+    """Run several triggered streams at the same time and wait for all of them."""
+    queries = [_start(s.source, s.target, s.checkpoint, fmt) for s in specs]
+    return [_finish(q, s.metrics_name) for q, s in zip(queries, specs)]
+
+
+def silver_stream(
     spark: SparkSession,
     entity: str,
     landing_dir: str,
@@ -113,14 +136,8 @@ def incremental_silver(
     ingestion_time: str = "batch",
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
-) -> StreamRun:
-    """Process newly landed files of one feed into ``silver_<entity>``.
-
-    The feed is read as a file stream with its declared schema; each
-    micro-batch is enriched as in the batch silver job (for products, rows
-    whose ``is_active`` is not exactly ``'Y'`` are dropped) and appended.
-    Rule violations (and dropped rows) are counted per micro-batch.
-    """
+) -> StreamSpec:
+    """The stream that appends newly landed files of one feed to ``silver_<entity>``."""
     use_utc(spark)
     _, schema = FEEDS[entity]
     reader = spark.readStream.format(fmt).schema(schema)
@@ -133,19 +150,48 @@ def incremental_silver(
     counted = raw.observe(metrics_name, F.count(F.lit(1)).alias("rows"), *[r.violations() for r in rules])
     enriched = _enrich(entity, counted, as_of, ingestion_time)
     target, checkpoint = stream_locations(spark, table, namespace)
-    batches = run_stream(spark, enriched, target, checkpoint, metrics_name, fmt)
-    return StreamRun(spark.read.format(fmt).load(target), batches)
+    return StreamSpec(enriched, target, checkpoint, metrics_name)
 
 
-def incremental_bronze(spark: SparkSession, entity: str, landing_dir: str,
-                       namespace: str = STREAM_NAMESPACE, fmt: str = "parquet") -> StreamRun:
-    """Append newly landed files of one feed, unchanged, to ``bronze_<entity>``."""
+def bronze_stream(spark: SparkSession, entity: str, landing_dir: str,
+                  namespace: str = STREAM_NAMESPACE, fmt: str = "parquet") -> StreamSpec:
+    """The stream that appends newly landed files of one feed, unchanged, to ``bronze_<entity>``."""
     use_utc(spark)
     _, schema = FEEDS[entity]
     raw = spark.readStream.format(fmt).schema(schema).load(landing_folder(landing_dir, entity))
     target, checkpoint = stream_locations(spark, f"bronze_{entity}", namespace)
-    batches = run_stream(spark, raw, target, checkpoint, fmt=fmt)
-    return StreamRun(spark.read.format(fmt).load(target), batches)
+    return StreamSpec(raw, target, checkpoint)
+
+
+def incremental_silver(
+    spark: SparkSession,
+    entity: str,
+    landing_dir: str,
+    as_of=REPORTING_CUTOFF,
+    namespace: str = STREAM_NAMESPACE,
+    ingestion_time: str = "batch",
+    max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+) -> StreamRun:
+    """Process newly landed files of one feed into ``silver_<entity>``.
+
+    The feed is read as a file stream with its declared schema; each
+    micro-batch is enriched as in the batch silver job (for products, rows
+    whose ``is_active`` is not exactly ``'Y'`` are dropped) and appended.
+    Rule violations (and the rows the drop rule removes) are counted per
+    micro-batch, over the batch's input rows.
+    """
+    spec = silver_stream(spark, entity, landing_dir, as_of, namespace, ingestion_time, max_files_per_trigger, fmt)
+    batches = run_stream(spark, spec.source, spec.target, spec.checkpoint, spec.metrics_name, fmt)
+    return StreamRun(spark.read.format(fmt).load(spec.target), batches)
+
+
+def incremental_bronze(spark: SparkSession, entity: str, landing_dir: str,
+                       namespace: str = STREAM_NAMESPACE, fmt: str = "parquet") -> StreamRun:
+    """Append newly landed files of one feed, unchanged, to ``bronze_<entity>``."""
+    spec = bronze_stream(spark, entity, landing_dir, namespace, fmt)
+    batches = run_stream(spark, spec.source, spec.target, spec.checkpoint, fmt=fmt)
+    return StreamRun(spark.read.format(fmt).load(spec.target), batches)
 
 
 def incremental_refresh_all(
@@ -165,14 +211,14 @@ def incremental_refresh_all(
     Silver rows are stamped with ``as_of`` as their ingestion time here, so
     the rebuilt marts equal a full batch refresh for the same ``as_of``.
     """
-    stored: dict[str, DataFrame] = {}
-    for entity in ENTITIES:
-        stored[f"bronze_{entity}"] = incremental_bronze(spark, entity, landing_dir, namespace, fmt).target
-    s = {}
-    for entity in ENTITIES:
-        run = incremental_silver(spark, entity, landing_dir, as_of, namespace, ingestion_time="as_of", fmt=fmt)
-        s[entity] = run.target
-        stored[f"silver_{entity}"] = run.target
+    specs = {f"bronze_{e}": bronze_stream(spark, e, landing_dir, namespace, fmt) for e in ENTITIES}
+    specs.update(
+        {f"silver_{e}": silver_stream(spark, e, landing_dir, as_of, namespace, "as_of", None, fmt) for e in ENTITIES}
+    )
+    # The eight streams are independent, so they run side by side.
+    run_streams(list(specs.values()), fmt)
+    stored = {name: spark.read.format(fmt).load(spec.target) for name, spec in specs.items()}
+    s = {e: stored[f"silver_{e}"] for e in ENTITIES}
     t = as_of_literal(as_of)
     perf = None
     for table in TABLES[8:]:
