@@ -146,11 +146,16 @@ def expect_warn(df: DataFrame, rules: Sequence[Rule], observation: Observation |
 
 
 def expect_drop(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Remove rows that do not pass every rule (NULL does not pass)."""
-    keep = F.lit(True)
+    """Remove rows that do not pass every rule (NULL does not pass).
+
+    A filter already drops rows whose condition is NULL, so the plain
+    predicates are used: that keeps them simple enough to reach the Parquet
+    scan as pushed filters.
+    """
+    out = df
     for r in rules:
-        keep = keep & r.passes()
-    return df.filter(keep)
+        out = out.filter(F.expr(r.predicate))
+    return out
 
 
 def expect_fail(df: DataFrame, rules: Sequence[Rule], table_name: str) -> None:

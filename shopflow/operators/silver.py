@@ -45,7 +45,8 @@ def active_products(df: DataFrame) -> DataFrame:
 
 def inactive_products(df: DataFrame) -> DataFrame:
     """The complement of :func:`active_products`: rows the drop rule removes."""
-    return df.filter(~F.coalesce(F.col("is_active") == "Y", F.lit(False)))
+    flag = F.col("is_active")
+    return df.filter(flag.isNull() | (flag != "Y"))
 
 
 def silver_products(df: DataFrame, as_of: Column) -> DataFrame:
