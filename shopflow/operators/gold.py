@@ -147,6 +147,37 @@ def gold_product_performance(
     return left_join_keyed(products, metrics, "product_id").withColumn("calculation_timestamp", as_of)
 
 
+def category_monthly_revenue(products: DataFrame, items: DataFrame, orders: DataFrame, as_of: Column) -> DataFrame:
+    """Completed-order units and revenue per product category and order month.
+
+    Lines are weighted by how many completed rows their order has in that
+    month (as in :func:`product_sales_metrics`), summed per product and month
+    before the join to the catalog, so only one row per product and month
+    meets the product table. Summed over months, a category's revenue is its
+    ``gold_category_performance`` revenue.
+    """
+    mult = completed_orders(orders).groupBy("order_id", "order_month").agg(F.count(F.lit(1)).alias("k"))
+    k = F.col("k")
+    per_product = (
+        items.join(mult, "order_id", "inner")
+        .groupBy("product_id", "order_month")
+        .agg(
+            F.sum(F.col("quantity") * k).alias("units"),
+            F.sum(F.col("final_amount") * k).alias("revenue"),
+        )
+    )
+    catalog = products.select("product_id", "category")
+    return (
+        per_product.join(catalog, "product_id", "inner")
+        .groupBy("category", "order_month")
+        .agg(
+            F.sum("units").cast("bigint").alias("total_units_sold"),
+            F.sum("revenue").cast("decimal(30,2)").alias("total_revenue"),
+        )
+        .withColumn("calculation_timestamp", as_of)
+    )
+
+
 # ---------------------------------------------------------------- daily
 
 

@@ -114,3 +114,36 @@ def amount_identity_check(orders: DataFrame, items: DataFrame) -> DataFrame:
     return _identity_rows(orders, "shop_orders", order_ids).unionByName(
         _identity_rows(items, "order_items", item_ids)
     )
+
+
+# ---------------------------------------------------------------- feed health
+
+
+def late_landing_summary(orders: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Per UTC order day: landed rows, rows that landed late, and the longest delay.
+
+    A row is late when it reached storage more than ``late_after_hours``
+    after its order time. The longest delay tells how far back an
+    incremental refresh has to reach to see every version of a day's orders.
+    """
+    delay_us = F.unix_micros("landed_ts") - F.unix_micros("order_ts")
+    return orders.groupBy(F.date_format("order_ts", "yyyy-MM-dd").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("landed_rows"),
+        F.count_if(delay_us > F.lit(int(late_after_hours * 3_600_000_000))).alias("late_rows"),
+        (F.max(delay_us) / F.lit(3_600_000_000.0)).alias("max_delay_hours"),
+    )
+
+
+def customer_reregistrations(customers: DataFrame) -> DataFrame:
+    """Account keys registered more than once, with how often and under which rows.
+
+    The per-key counts are map-side combinable, so a key registered very
+    many times costs one partial row per task.
+    """
+    per_key = customers.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("registrations"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.count_distinct("email").alias("distinct_emails"),
+    )
+    return per_key.filter(F.col("registrations") > 1)

@@ -289,6 +289,23 @@ def amount_identity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.amount_identity_check(raw["orders"], raw["order_items"])
 
 
+def late_landing_summary(spark: SparkSession, source_dir: str, late_after_hours: float = 24.0) -> DataFrame:
+    """Per order day: order rows landed, how many landed late, and the longest delay."""
+    orders = _raw(spark, source_dir, entities=("orders",))["orders"]
+    return integrity.late_landing_summary(orders, late_after_hours)
+
+
+def customer_reregistrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account keys that appear on more than one customer registration."""
+    return integrity.customer_reregistrations(_raw(spark, source_dir, entities=("customers",))["customers"])
+
+
+def category_monthly_revenue(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF) -> DataFrame:
+    """Completed-order units and revenue per category and order month (active products)."""
+    s = _silver(spark, source_dir, as_of, ("products", "orders", "order_items"))
+    return gold.category_monthly_revenue(s["products"], s["order_items"], s["orders"], as_of_literal(as_of))
+
+
 # ---------------------------------------------------------------- current state
 
 
