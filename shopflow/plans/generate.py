@@ -96,11 +96,12 @@ def generate_retail_dataset(spark: SparkSession, source_dir: str, base_path: str
     if missing:
         n.update(feed_sizes(spark, source_dir, missing))
     use_utc(spark)
+    # Partitions follow the sizes (about two million rows each, at least 8).
     frames = {
-        "customers": S.generate_customers(spark, n["customers"], 8, seed),
-        "products": S.generate_products(spark, n["products"], 4, seed),
-        "orders": S.generate_orders(spark, n["orders"], n["customers"], 8, seed),
-        "order_items": S.generate_order_items(spark, n["order_items"], n["orders"], n["products"], 8, seed),
+        "customers": S.generate_customers(spark, n["customers"], None, seed),
+        "products": S.generate_products(spark, n["products"], None, seed),
+        "orders": S.generate_orders(spark, n["orders"], n["customers"], None, seed),
+        "order_items": S.generate_order_items(spark, n["order_items"], n["orders"], n["products"], None, seed),
     }
     out = None
     for entity, df in frames.items():

@@ -311,25 +311,33 @@ def category_monthly_revenue(spark: SparkSession, source_dir: str, as_of=REPORTI
 
 def orders_current_state(spark: SparkSession, source_dir: str, namespace: str = NAMESPACE,
                          target: str = "orders_current_state") -> DataFrame:
-    """Merge the order feed into ``target``, keeping each order's latest landing.
+    """Merge the order feed under ``source_dir`` into ``target``, keeping each
+    order's latest landing.
 
-    The merged rows are checkpointed (written under ``spark.checkpoint.dir``)
-    before the target is replaced, since the target is also an input.
+    The target records the feed it tracks (table property ``source``); a
+    target built from another feed is started over rather than mixed with it.
     """
     batch = _raw(spark, source_dir, entities=("orders",))["orders"]
-    return merge_orders_batch(spark, batch, namespace, target)
+    return merge_orders_batch(spark, batch, namespace, target, source=source_dir)
 
 
 def merge_orders_batch(spark: SparkSession, batch: DataFrame, namespace: str = NAMESPACE,
-                       target: str = "orders_current_state") -> DataFrame:
-    """Upsert one batch of order landings into the current-state table."""
+                       target: str = "orders_current_state", source: str | None = None) -> DataFrame:
+    """Upsert one batch of order landings into the current-state table.
+
+    The merged rows are checkpointed (written under ``spark.checkpoint.dir``)
+    before the target is replaced, since the target is also an input.
+    """
     fq = f"{namespace}.{target}"
     existing = spark.table(fq) if spark.catalog.tableExists(fq) else None
+    if existing is not None and source is not None and table_properties(spark, fq).get("source") != source:
+        existing = None
     merged = current_state.merge_latest(existing, batch, "order_id", "landed_ts")
     if existing is not None:
         merged = merged.checkpoint(eager=True)
     return store_table(merged, target, namespace, quality="silver",
-                       comment="Latest landed version of each order", layout=("order_id",))
+                       comment="Latest landed version of each order", layout=("order_id",),
+                       properties={"source": source} if source else None)
 
 
 def order_items_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
