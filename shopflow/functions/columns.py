@@ -156,7 +156,7 @@ def count_percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def mean_rounded(total: ColumnOrName, count: ColumnOrName) -> Column:
     """A count-weighted mean rounded half away from zero to 2 places, as double."""
     return F.round(
-        F.try_divide(_col(total).cast("decimal(38,0)"), _col(count).cast("decimal(20,0)")), 2
+        F.try_divide(_col(total).cast("decimal(20,0)"), _col(count).cast("decimal(20,0)")), 2
     ).cast("double")
 
 
