@@ -121,8 +121,16 @@ class StreamSpec:
     metrics_name: str | None = None
 
 
-def run_streams(specs: list[StreamSpec], fmt: str = "parquet") -> list[list[dict]]:
-    """Run several triggered streams at the same time and wait for all of them."""
+def run_streams(specs: list[StreamSpec], fmt: str = "parquet", concurrent: bool = False) -> list[list[dict]]:
+    """Run several triggered streams and wait for all of them.
+
+    With ``concurrent`` the streams start together, which helps a cluster
+    with idle capacity; by default they run one after another, which was
+    faster on a single machine where each stream already uses every core.
+    """
+    if not concurrent:
+        return [run_stream(s.source.sparkSession, s.source, s.target, s.checkpoint, s.metrics_name, fmt)
+                for s in specs]
     queries = [_start(s.source, s.target, s.checkpoint, fmt) for s in specs]
     return [_finish(q, s.metrics_name) for q, s in zip(queries, specs)]
 
@@ -200,6 +208,7 @@ def incremental_refresh_all(
     as_of=REPORTING_CUTOFF,
     namespace: str = STREAM_NAMESPACE,
     fmt: str = "parquet",
+    concurrent: bool = False,
 ) -> DataFrame:
     """A triggered refresh after new files land.
 
@@ -215,8 +224,7 @@ def incremental_refresh_all(
     specs.update(
         {f"silver_{e}": silver_stream(spark, e, landing_dir, as_of, namespace, "as_of", None, fmt) for e in ENTITIES}
     )
-    # The eight streams are independent, so they run side by side.
-    run_streams(list(specs.values()), fmt)
+    run_streams(list(specs.values()), fmt, concurrent=concurrent)
     stored = {name: spark.read.format(fmt).load(spec.target) for name, spec in specs.items()}
     s = {e: stored[f"silver_{e}"] for e in ENTITIES}
     t = as_of_literal(as_of)
