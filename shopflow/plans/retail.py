@@ -30,7 +30,7 @@ from shopflow.plans.layers import (
     store_layer_table,
 )
 from shopflow.session import REPORTING_CUTOFF, use_utc
-from shopflow.sources.feeds import LANDING_LAYOUT, read_feed, read_feeds
+from shopflow.sources.feeds import LANDING_LAYOUT, read_feeds
 from shopflow.sources.sinks import store_table, table_properties
 
 # ---------------------------------------------------------------- helpers

@@ -81,3 +81,19 @@ def test_warn_rules_keep_every_row(spark, odd):
     dropped = retail.dropped_inactive_products(spark, odd).select("product_id")
     assert kept.join(dropped, "product_id").count() == 0
     assert kept.count() + dropped.count() == spark.read.parquet(f"{odd}/products.parquet").count()
+
+
+def test_apply_rules_runs_every_action(spark):
+    df = spark.createDataFrame([(1, "Y"), (2, "N"), (None, "Y"), (4, None)], "k int, flag string")
+    rules = [
+        quality.Rule("has_key", "k IS NOT NULL"),
+        quality.Rule("active", "flag = 'Y'", quality.DROP),
+    ]
+    kept, obs = quality.apply_rules(df, rules, "t")
+    rows = kept.collect()
+    assert sorted((r.k is None, r.k) for r in rows) == [(False, 1), (True, None)]
+    counts = obs.get
+    assert (counts["rows"], counts["has_key"], counts["active"]) == (4, 1, 2)
+    with pytest.raises(quality.QualityRuleViolation) as err:
+        quality.apply_rules(df, [quality.Rule("has_key", "k IS NOT NULL", quality.FAIL)], "t")
+    assert err.value.counts == {"has_key": 1}
