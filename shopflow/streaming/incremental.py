@@ -191,9 +191,37 @@ def incremental_silver(
     """
     spec = silver_stream(spark, entity, landing_dir, as_of, namespace, ingestion_time, max_files_per_trigger, fmt)
     batches = run_stream(spark, spec.source, spec.target, spec.checkpoint, spec.metrics_name, fmt)
+    record_rule_counts(spark, f"silver_{entity}", batches, namespace)
     return StreamRun(spark.read.format(fmt).load(spec.target), batches)
 
 
+RULE_COUNT_SCHEMA = (
+    "table_name string, batch_id bigint, input_rows bigint, rule_name string, failed bigint"
+)
+
+
+def record_rule_counts(spark: SparkSession, table: str, batches: list[dict],
+                       namespace: str = STREAM_NAMESPACE) -> DataFrame | None:
+    """Append the per-micro-batch rule counts of one run to
+    ``<namespace>.stream_rule_counts`` and return the appended rows.
+
+    One row per batch and rule; a restarted run reports only its own new
+    batches, so nothing is recorded twice.
+    """
+    rows = [
+        (table, int(b["batch_id"]), int(b["input_rows"]), rule, int(n))
+        for b in batches
+        for rule, n in b["metrics"].items()
+        if rule != "rows"
+    ]
+    if not rows:
+        return None
+    df = spark.createDataFrame(rows, RULE_COUNT_SCHEMA)
+    target, _ = stream_locations(spark, "stream_rule_counts", namespace)
+    df.write.mode("append").parquet(target)
+    return df
+
+
 def incremental_bronze(spark: SparkSession, entity: str, landing_dir: str,
                        namespace: str = STREAM_NAMESPACE, fmt: str = "parquet") -> StreamRun:
     """Append newly landed files of one feed, unchanged, to ``bronze_<entity>``."""
@@ -224,7 +252,10 @@ def incremental_refresh_all(
     specs.update(
         {f"silver_{e}": silver_stream(spark, e, landing_dir, as_of, namespace, "as_of", None, fmt) for e in ENTITIES}
     )
-    run_streams(list(specs.values()), fmt, concurrent=concurrent)
+    runs = run_streams(list(specs.values()), fmt, concurrent=concurrent)
+    for name, batches in zip(specs, runs):
+        if name.startswith("silver_"):
+            record_rule_counts(spark, name, batches, namespace)
     stored = {name: spark.read.format(fmt).load(spec.target) for name, spec in specs.items()}
     s = {e: stored[f"silver_{e}"] for e in ENTITIES}
     t = as_of_literal(as_of)

@@ -40,6 +40,10 @@ def test_orders_stream_equals_batch_and_resumes(spark, odd, scratch_dir):
     total = retail.quality_orders(spark, odd).first().asDict()
     for rule, n in total.items():
         assert sum(m[rule] for m in per_batch) == n
+    recorded = spark.read.parquet(INC.stream_locations(spark, "stream_rule_counts", ns)[0])
+    by_rule = {r.rule_name: r.n for r in recorded.groupBy("rule_name").agg(F.sum("failed").alias("n")).collect()}
+    assert by_rule == total
+    assert recorded.select("batch_id").distinct().count() == len(per_batch)
 
 
 def test_products_stream_drops_inactive(spark, odd, scratch_dir):
