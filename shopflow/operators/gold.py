@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import columns as C
@@ -178,6 +178,44 @@ def category_monthly_revenue(products: DataFrame, items: DataFrame, orders: Data
     )
 
 
+def customer_cohort_activity(orders: DataFrame) -> DataFrame:
+    """Buyers active per first-order month (cohort) and order month.
+
+    A buyer's cohort is the UTC month of their first order row; they are
+    active in every month in which they have an order row (any status).
+    Rows with a NULL customer or order time are left out.
+
+    Each buyer's set of active months is gathered with ``collect_set``, which
+    combines map-side, so a heavy buyer's orders shrink to one small set per
+    task before the single shuffle on ``customer_id``. A set holds at most
+    one entry per calendar month in the data, however many orders the buyer
+    has. The cohort is the set's minimum, so no join is needed.
+    """
+    per_buyer = (
+        orders.filter(F.col("customer_id").isNotNull() & F.col("order_month").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.collect_set("order_month").alias("months"))
+        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("order_month"))
+    )
+    counts = per_buyer.groupBy("cohort_month", "order_month").agg(F.count(F.lit(1)).alias("active_customers"))
+    # Every buyer is active in their cohort month, so that cell is the cohort's
+    # size. The counts hold one row per (cohort, month) pair, so this window
+    # sees at most one row per calendar month.
+    first_month = F.when(F.col("order_month") == F.col("cohort_month"), F.col("active_customers"))
+    size = F.max(first_month).over(Window.partitionBy("cohort_month"))
+
+    def month_number(c: str) -> Column:
+        return F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 6, 2).cast("int")
+
+    return counts.select(
+        "cohort_month",
+        "order_month",
+        (month_number("order_month") - month_number("cohort_month")).alias("months_since_first"),
+        size.alias("cohort_size"),
+        "active_customers",
+    )
+
+
 # ---------------------------------------------------------------- daily
 
 

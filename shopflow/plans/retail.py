@@ -306,6 +306,11 @@ def category_monthly_revenue(spark: SparkSession, source_dir: str, as_of=REPORTI
     return gold.category_monthly_revenue(s["products"], s["order_items"], s["orders"], as_of_literal(as_of))
 
 
+def customer_cohort_activity(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF) -> DataFrame:
+    """Active buyers per first-order month and order month, with cohort sizes."""
+    return gold.customer_cohort_activity(_silver(spark, source_dir, as_of, ("orders",))["orders"])
+
+
 # ---------------------------------------------------------------- current state
 
 

@@ -23,6 +23,10 @@ LAZY = [
     retail.reconcile_daily_revenue,
     retail.reconcile_category_revenue,
     retail.custom_metric_country_segment,
+    retail.late_landing_summary,
+    retail.customer_reregistrations,
+    retail.category_monthly_revenue,
+    retail.customer_cohort_activity,
     samples.taxi_trips_describe,
 ]
 
