@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,17 +109,49 @@ def run_stream(
     Returns one dict per micro-batch: ``batch_id``, ``input_rows`` and the
     ``metrics`` observed under ``metrics_name``.
     """
+    if source is None:
+        return []
     return _finish(_start(source, target, checkpoint, fmt), metrics_name)
 
 
+def _missing_path(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in (err.getCondition() or "")
+
+
+def _open(reader, folder: str) -> DataFrame | None:
+    """The file stream over ``folder``, or None while the folder does not exist."""
+    try:
+        return reader.load(folder)
+    except AnalysisException as err:
+        if _missing_path(err):
+            return None
+        raise
+
+
+def read_target(spark: SparkSession, spec: StreamSpec, fmt: str = "parquet") -> DataFrame:
+    """The stream's target table; empty (with the stream's schema) before any file landed."""
+    try:
+        return spark.read.format(fmt).load(spec.target)
+    except AnalysisException as err:
+        if _missing_path(err):
+            schema = spec.schema if spec.source is None else spec.source.schema
+            return spark.createDataFrame([], schema)
+        raise
+
+
 @dataclass
 class StreamSpec:
-    """One stream of a multi-stream run: source, target, checkpoint, metrics name."""
+    """One stream of a multi-stream run: source, target, checkpoint, metrics name.
+
+    ``source`` is None when the landing folder does not exist yet (nothing
+    has landed); ``schema`` is then the schema the target will have.
+    """
 
-    source: DataFrame
+    source: DataFrame | None
     target: str
     checkpoint: str
     metrics_name: str | None = None
+    schema: object = None
 
 
 def run_streams(specs: list[StreamSpec], fmt: str = "parquet", concurrent: bool = False) -> list[list[dict]]:
@@ -131,8 +164,8 @@ def run_streams(specs: list[StreamSpec], fmt: str = "parquet", concurrent: bool
     if not concurrent:
         return [run_stream(s.source.sparkSession, s.source, s.target, s.checkpoint, s.metrics_name, fmt)
                 for s in specs]
-    queries = [_start(s.source, s.target, s.checkpoint, fmt) for s in specs]
-    return [_finish(q, s.metrics_name) for q, s in zip(queries, specs)]
+    queries = [_start(s.source, s.target, s.checkpoint, fmt) if s.source is not None else None for s in specs]
+    return [_finish(q, s.metrics_name) if q is not None else [] for q, s in zip(queries, specs)]
 
 
 def silver_stream(
@@ -151,13 +184,16 @@ def silver_stream(
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    raw = reader.load(landing_folder(landing_dir, entity))
     table = f"silver_{entity}"
+    target, checkpoint = stream_locations(spark, table, namespace)
     rules = quality.RULES_BY_TABLE[table]
     metrics_name = f"{namespace}.{table}.rules"
+    raw = _open(reader, landing_folder(landing_dir, entity))
+    if raw is None:
+        empty = _enrich(entity, spark.createDataFrame([], schema), as_of, ingestion_time)
+        return StreamSpec(None, target, checkpoint, metrics_name, empty.schema)
     counted = raw.observe(metrics_name, F.count(F.lit(1)).alias("rows"), *[r.violations() for r in rules])
     enriched = _enrich(entity, counted, as_of, ingestion_time)
-    target, checkpoint = stream_locations(spark, table, namespace)
     return StreamSpec(enriched, target, checkpoint, metrics_name)
 
 
@@ -166,9 +202,9 @@ def bronze_stream(spark: SparkSession, entity: str, landing_dir: str,
     """The stream that appends newly landed files of one feed, unchanged, to ``bronze_<entity>``."""
     use_utc(spark)
     _, schema = FEEDS[entity]
-    raw = spark.readStream.format(fmt).schema(schema).load(landing_folder(landing_dir, entity))
+    raw = _open(spark.readStream.format(fmt).schema(schema), landing_folder(landing_dir, entity))
     target, checkpoint = stream_locations(spark, f"bronze_{entity}", namespace)
-    return StreamSpec(raw, target, checkpoint)
+    return StreamSpec(raw, target, checkpoint, schema=schema)
 
 
 def incremental_silver(
@@ -192,7 +228,7 @@ def incremental_silver(
     spec = silver_stream(spark, entity, landing_dir, as_of, namespace, ingestion_time, max_files_per_trigger, fmt)
     batches = run_stream(spark, spec.source, spec.target, spec.checkpoint, spec.metrics_name, fmt)
     record_rule_counts(spark, f"silver_{entity}", batches, namespace)
-    return StreamRun(spark.read.format(fmt).load(spec.target), batches)
+    return StreamRun(read_target(spark, spec, fmt), batches)
 
 
 RULE_COUNT_SCHEMA = (
@@ -227,7 +263,7 @@ def incremental_bronze(spark: SparkSession, entity: str, landing_dir: str,
     """Append newly landed files of one feed, unchanged, to ``bronze_<entity>``."""
     spec = bronze_stream(spark, entity, landing_dir, namespace, fmt)
     batches = run_stream(spark, spec.source, spec.target, spec.checkpoint, fmt=fmt)
-    return StreamRun(spark.read.format(fmt).load(spec.target), batches)
+    return StreamRun(read_target(spark, spec, fmt), batches)
 
 
 def incremental_refresh_all(
@@ -256,7 +292,7 @@ def incremental_refresh_all(
     for name, batches in zip(specs, runs):
         if name.startswith("silver_"):
             record_rule_counts(spark, name, batches, namespace)
-    stored = {name: spark.read.format(fmt).load(spec.target) for name, spec in specs.items()}
+    stored = {name: read_target(spark, spec, fmt) for name, spec in specs.items()}
     s = {e: stored[f"silver_{e}"] for e in ENTITIES}
     t = as_of_literal(as_of)
     perf = None

@@ -76,3 +76,15 @@ def test_incremental_refresh_equals_batch_refresh(spark, sf001, scratch_dir):
         a = spark.table(f"{ns}.{table}").collect()
         b = spark.table(f"{ns}_batch.{table}").collect()
         assert normalize(a) == normalize(b), table
+
+
+def test_run_before_anything_landed(spark, sf001, scratch_dir):
+    ns = f"stream_{uuid.uuid4().hex[:8]}"
+    empty = INC.incremental_silver(spark, "customers", scratch_dir, namespace=ns)
+    assert empty.batches == [] and empty.target.count() == 0
+    batch = retail.silver_customers(spark, sf001, namespace=ns + "_batch")
+    assert empty.target.columns == batch.columns
+    feed = spark.read.parquet(f"{sf001}/customers.parquet")
+    feed.write.parquet(INC.landing_folder(scratch_dir, "customers"))
+    run = INC.incremental_silver(spark, "customers", scratch_dir, namespace=ns)
+    assert without_ingestion(run.target.collect()) == without_ingestion(batch.collect())
