@@ -8,7 +8,7 @@ properties (``rule.<name>.failed``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shopflow.operators import gold, quality, silver
 from shopflow.operators.layout import TABLE_LAYOUTS
@@ -59,11 +59,23 @@ def store_layer_table(
     table: str,
     namespace: str = NAMESPACE,
     *,
-    observation=None,
     rules: tuple = (),
     files: int | None = None,
 ) -> DataFrame:
-    """Store one of the twelve tables and return it read back."""
+    """Store one of the twelve tables and return it read back.
+
+    With ``rules``, every input row is counted against each rule during the
+    write (after clustering, so each row is seen once), rows failing a drop
+    rule are then removed, and the counts are stored as table properties
+    ``rule.<name>.failed`` with ``rule.input_rows``.
+    """
+    obs = Observation() if rules else None
+
+    def finish(out: DataFrame) -> DataFrame:
+        observed, _ = quality.expect_warn(out, rules, obs)
+        drops = [r for r in rules if r.action == quality.DROP]
+        return quality.expect_drop(observed, drops) if drops else observed
+
     stored = store_table(
         df,
         table,
@@ -73,9 +85,10 @@ def store_layer_table(
         layout=TABLE_LAYOUTS[table],
         files=files,
         reuse_input=layer_of(table) == "gold",
+        finish=finish if rules else None,
     )
-    if observation is not None:
-        counts = observation.get
+    if obs is not None:
+        counts = obs.get
         props = {f"rule.{r.name}.failed": str(counts.get(r.name, 0)) for r in rules}
         props["rule.input_rows"] = str(counts.get("rows", 0))
         set_table_properties(df.sparkSession, f"{namespace}.{table}", props)
@@ -83,16 +96,13 @@ def store_layer_table(
 
 
 def build_silver(entity: str, raw: DataFrame, as_of: Column):
-    """The silver table of an entity with its warn and drop rules applied.
-
-    Returns ``(df, observation, rules)``: the counts of every rule over the
-    input rows (before any drop) arrive in ``observation`` with the first
-    action on ``df``.
+    """The enriched rows of an entity's silver table, before any drop rule,
+    with the entity's rules. Pass both to :func:`store_layer_table`, which
+    counts the rules and applies the drop while writing.
     """
     table = f"silver_{entity}"
-    rules = quality.RULES_BY_TABLE[table]
-    observed, obs = quality.expect_warn(raw, rules)
-    return silver.SILVER_TRANSFORMS[entity](observed, as_of), obs, rules
+    enrich = silver.enrich_products if entity == "products" else silver.SILVER_TRANSFORMS[entity]
+    return enrich(raw, as_of), quality.RULES_BY_TABLE[table]
 
 
 def silver_frames(raw: dict[str, DataFrame], as_of: Column) -> dict[str, DataFrame]:

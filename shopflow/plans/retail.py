@@ -83,8 +83,8 @@ def bronze_order_items(spark: SparkSession, source_dir: str, namespace: str = NA
 
 def _store_silver(spark, source_dir, entity, as_of, namespace, fmt="parquet", layout=LANDING_LAYOUT):
     raw = _raw(spark, source_dir, fmt, layout, (entity,))[entity]
-    df, obs, rules = build_silver(entity, raw, as_of_literal(as_of))
-    return store_layer_table(df, f"silver_{entity}", namespace, observation=obs, rules=rules)
+    df, rules = build_silver(entity, raw, as_of_literal(as_of))
+    return store_layer_table(df, f"silver_{entity}", namespace, rules=rules)
 
 
 def silver_customers(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF,
@@ -377,8 +377,8 @@ def refresh_all(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, na
     s = {}
     for entity in ENTITIES:
         bronze = read_layer(spark, f"bronze_{entity}", namespace)
-        df, obs, rules = build_silver(entity, bronze, t)
-        s[entity] = store_layer_table(df, f"silver_{entity}", namespace, observation=obs, rules=rules)
+        df, rules = build_silver(entity, bronze, t)
+        s[entity] = store_layer_table(df, f"silver_{entity}", namespace, rules=rules)
     perf = None
     for table in TABLES[8:]:
         mart = build_gold(table, s, t, product_performance=perf)
@@ -432,13 +432,13 @@ def zorder_silver_orders(spark: SparkSession, source_dir: str, as_of=REPORTING_C
                          files: int | None = None, namespace: str = NAMESPACE) -> DataFrame:
     """Store silver orders clustered jointly on order_id, customer_id and order_ts."""
     raw = _raw(spark, source_dir, entities=("orders",))["orders"]
-    df, obs, rules = build_silver("orders", raw, as_of_literal(as_of))
-    return store_layer_table(df, "silver_orders", namespace, observation=obs, rules=rules, files=files)
+    df, rules = build_silver("orders", raw, as_of_literal(as_of))
+    return store_layer_table(df, "silver_orders", namespace, rules=rules, files=files)
 
 
 def zorder_silver_products(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF,
                            files: int | None = None, namespace: str = NAMESPACE) -> DataFrame:
     """Store silver products clustered jointly on product_id and category."""
     raw = _raw(spark, source_dir, entities=("products",))["products"]
-    df, obs, rules = build_silver("products", raw, as_of_literal(as_of))
-    return store_layer_table(df, "silver_products", namespace, observation=obs, rules=rules, files=files)
+    df, rules = build_silver("products", raw, as_of_literal(as_of))
+    return store_layer_table(df, "silver_products", namespace, rules=rules, files=files)

@@ -80,6 +80,7 @@ def store_table(
     root: str | None = None,
     properties: Mapping[str, str] | None = None,
     reuse_input: bool = False,
+    finish=None,
 ) -> DataFrame:
     """Replace table ``namespace.name`` with ``df`` and return it read back.
 
@@ -92,6 +93,10 @@ def store_table(
     write). ``reuse_input`` keeps the computed input on the executors (memory,
     spilling to disk) for those passes, which pays off when ``df`` is an
     expensive join or aggregate rather than a scan.
+
+    ``finish`` is applied to the clustered rows just before the write, above
+    the shuffle: metrics observed there see every row exactly once, whatever
+    passes the clustering made below it.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace, root)
@@ -100,6 +105,8 @@ def store_table(
     source = df.persist(StorageLevel.MEMORY_AND_DISK) if cached else df
     try:
         out = cluster(source, layout, files) if layout else source
+        if finish is not None:
+            out = finish(out)
         (
             out.write.mode("overwrite")
             .format(fmt)

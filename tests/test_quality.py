@@ -41,12 +41,17 @@ def test_rules_not_broken_by_the_feeds(spark):
     assert set(counts.values()) == {1}
 
 
-def test_observed_counts_are_stored_as_properties(spark, sf001):
-    retail.silver_products(spark, sf001)
-    props = table_properties(spark, "retail.silver_products")
-    expected = retail.quality_products(spark, sf001).first().asDict()
+@pytest.mark.parametrize("entity", ["customers", "products", "orders", "order_items"])
+def test_observed_counts_are_stored_as_properties(spark, odd, entity):
+    # Single- and multi-column layouts both make extra passes before the write;
+    # each input row must still be counted exactly once.
+    getattr(retail, f"silver_{entity}")(spark, odd)
+    props = table_properties(spark, f"retail.silver_{entity}")
+    expected = getattr(retail, f"quality_{entity}")(spark, odd).first().asDict()
     for name, n in expected.items():
-        assert int(props[f"rule.{name}.failed"]) == n
+        assert int(props[f"rule.{name}.failed"]) == n, name
+    feed = {"orders": "shop_orders"}.get(entity, entity)
+    assert int(props["rule.input_rows"]) == spark.read.parquet(f"{odd}/{feed}.parquet").count()
     assert props["quality"] == "silver"
 
 
