@@ -139,6 +139,9 @@ def expect_warn(df: DataFrame, rules: Sequence[Rule], observation: Observation |
 
     Returns ``(df, observation)``; ``observation.get`` holds the counts (plus
     ``rows``) once an action such as a write has run on the returned frame.
+    The counts are those of the first action, so observe where that action
+    reads each row once: above a range-partition shuffle, not below it, since
+    Spark samples the shuffle's input in a pass of its own.
     """
     obs = observation or Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *[r.violations() for r in rules])
