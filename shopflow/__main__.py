@@ -20,6 +20,7 @@ from shopflow.plans import generate, retail, samples
 
 
 def jobs() -> dict:
+    """Job name -> function, for every job that takes a session and a feed folder."""
     out = {}
     for module in (retail, samples, generate):
         for name, fn in vars(module).items():
@@ -32,6 +33,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, show or write its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="shopflow", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted(available))

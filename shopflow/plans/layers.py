@@ -51,6 +51,7 @@ COMMENTS = {
 
 
 def layer_of(table: str) -> str:
+    """The layer (bronze, silver, gold) a table name belongs to."""
     return table.split("_", 1)[0]
 
 
@@ -127,4 +128,5 @@ def build_gold(table: str, s: dict[str, DataFrame], as_of: Column, product_perfo
 
 
 def read_layer(spark: SparkSession, table: str, namespace: str = NAMESPACE) -> DataFrame:
+    """A stored table of the namespace."""
     return spark.table(f"{namespace}.{table}")

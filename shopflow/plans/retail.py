@@ -170,22 +170,27 @@ def _mart(spark, source_dir, table, as_of):
 
 
 def report_segment_summary(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF) -> DataFrame:
+    """Customers, mean lifetime value and mean order count per value segment, highest value first."""
     return reports.report_segment_summary(_mart(spark, source_dir, "gold_customer_lifetime_value", as_of))
 
 
 def report_daily_trend(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, n: int = 30) -> DataFrame:
+    """Orders, revenue, average order value and distinct buyers of the ``n`` latest order days."""
     return reports.report_daily_trend(_mart(spark, source_dir, "gold_daily_sales_summary", as_of), n)
 
 
 def report_recent_days(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, n: int = 30) -> DataFrame:
+    """Every daily-mart column for the ``n`` latest order days, newest first."""
     return reports.report_recent_days(_mart(spark, source_dir, "gold_daily_sales_summary", as_of), n)
 
 
 def report_top_products(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, n: int = 20) -> DataFrame:
+    """The ``n`` active products with the highest completed-order revenue, ties by product_id."""
     return reports.report_top_products(_mart(spark, source_dir, "gold_product_performance", as_of), n)
 
 
 def report_category_ranking(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF) -> DataFrame:
+    """Categories by revenue, descending, with units sold and stock availability."""
     return reports.report_category_ranking(_mart(spark, source_dir, "gold_category_performance", as_of))
 
 
@@ -206,16 +211,19 @@ def custom_metric_payment_month(spark: SparkSession, source_dir: str, as_of=REPO
 
 
 def custom_metric_country_segment(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF) -> DataFrame:
+    """Customers and lifetime value per country and value segment."""
     return reports.country_segment_metric(_mart(spark, source_dir, "gold_customer_lifetime_value", as_of))
 
 
 def reconcile_daily_revenue(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF) -> DataFrame:
+    """Daily-mart order and revenue totals next to the silver orders they come from."""
     s = _silver(spark, source_dir, as_of, ("orders",))
     daily = gold.gold_daily_sales_summary(s["orders"], as_of_literal(as_of))
     return reports.reconcile_daily_revenue(daily, s["orders"])
 
 
 def reconcile_category_revenue(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF) -> DataFrame:
+    """Category revenue, units and product counts next to the product mart's totals."""
     s = _silver(spark, source_dir, as_of)
     t = as_of_literal(as_of)
     perf = gold.gold_product_performance(s["products"], s["order_items"], s["orders"], t)
@@ -231,18 +239,22 @@ def _violations(spark, source_dir, entity):
 
 
 def quality_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the four customer rules over the whole customer feed."""
     return _violations(spark, source_dir, "customers")
 
 
 def quality_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the four product warn rules and the active-only drop rule."""
     return _violations(spark, source_dir, "products")
 
 
 def quality_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the seven order rules over the whole order feed."""
     return _violations(spark, source_dir, "orders")
 
 
 def quality_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the seven order-line rules over the whole line feed."""
     return _violations(spark, source_dir, "order_items")
 
 
@@ -272,19 +284,23 @@ def expect_fail_orders(spark: SparkSession, source_dir: str, as_of=REPORTING_CUT
 
 
 def referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows and orphaned child rows for each of the three foreign keys."""
     return integrity.referential_integrity(_raw(spark, source_dir))
 
 
 def orphan_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose non-null order_id matches no order, every column kept."""
     raw = _raw(spark, source_dir, entities=("orders", "order_items"))
     return integrity.orphan_rows(raw["order_items"], "order_id", raw["orders"], "order_id")
 
 
 def dropped_inactive_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog rows the active-only rule removes (is_active not exactly 'Y')."""
     return silver.inactive_products(_raw(spark, source_dir, entities=("products",))["products"])
 
 
 def amount_identity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows checked and rows breaking each stored order and line amount identity."""
     raw = _raw(spark, source_dir, entities=("orders", "order_items"))
     return integrity.amount_identity_check(raw["orders"], raw["order_items"])
 
@@ -346,6 +362,7 @@ def merge_orders_batch(spark: SparkSession, batch: DataFrame, namespace: str = N
 
 
 def order_items_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order-line feed with exact re-sent copies removed."""
     return current_state.deduplicate_rows(_raw(spark, source_dir, entities=("order_items",))["order_items"])
 
 

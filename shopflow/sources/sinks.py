@@ -43,10 +43,12 @@ def _ident(name: str) -> str:
 
 
 def table_location(spark: SparkSession, namespace: str, name: str, root: str | None = None) -> str:
+    """Folder of a stored table: ``<root>/<namespace>.db/<name>``."""
     return f"{(root or warehouse_root(spark)).rstrip('/')}/{namespace}.db/{name}"
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, root: str | None = None) -> None:
+    """Create the namespace (database) at its warehouse folder if it is missing."""
     location = f"{(root or warehouse_root(spark)).rstrip('/')}/{namespace}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(namespace)} LOCATION {_sql_string(location)}")
 
@@ -57,12 +59,14 @@ def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def set_table_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
+    """Set table properties (a ``comment`` property becomes the table comment)."""
     if properties:
         pairs = ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in properties.items())
         spark.sql(f"ALTER TABLE {_ident(table)} SET TBLPROPERTIES ({pairs})")
 
 
 def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """A table's properties as a dict."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {_ident(table)}").collect()
     return {r["key"]: r["value"] for r in rows}
 
