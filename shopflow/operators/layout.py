@@ -44,14 +44,25 @@ def ordinal(df: DataFrame, name: str) -> Column:
     raise TypeError(f"cannot cluster on column {name!r} of type {dtype.simpleString()}")
 
 
-def quantile_bounds(df: DataFrame, cols: Sequence[str], bits: int = BUCKET_BITS) -> dict[str, list[float]]:
-    """Sorted distinct bucket bounds per column (at most ``2**bits - 1`` each)."""
+def bound_columns(df: DataFrame, cols: Sequence[str], bits: int = BUCKET_BITS) -> list[Column]:
+    """Aggregate expressions giving ``2**bits - 1`` approximate quantiles per column.
+
+    Usable in ``agg`` or in ``observe``, so the bounds of a later clustered
+    write can be gathered while an earlier write reads the same columns.
+    """
     n = 2**bits
     probs = [i / n for i in range(1, n)]
-    row = df.agg(
-        *[F.percentile_approx(ordinal(df, c), probs, 4 * n).alias(c) for c in cols]
-    ).first()
-    return {c: sorted({float(v) for v in (row[c] or [])}) for c in cols}
+    return [F.percentile_approx(ordinal(df, c), probs, 4 * n).alias(f"__bounds_{c}") for c in cols]
+
+
+def bounds_from(values: dict, cols: Sequence[str]) -> dict[str, list[float]]:
+    """Sorted distinct bounds per column from the result of :func:`bound_columns`."""
+    return {c: sorted({float(v) for v in (values.get(f"__bounds_{c}") or [])}) for c in cols}
+
+
+def quantile_bounds(df: DataFrame, cols: Sequence[str], bits: int = BUCKET_BITS) -> dict[str, list[float]]:
+    """Sorted distinct bucket bounds per column (at most ``2**bits - 1`` each)."""
+    return bounds_from(df.agg(*bound_columns(df, cols, bits)).first().asDict(), cols)
 
 
 def with_buckets(df: DataFrame, cols: Sequence[str], bounds: dict[str, list[float]],
@@ -89,7 +100,8 @@ def zorder_key(buckets: Sequence[Column], bits: int = BUCKET_BITS) -> Column:
     return key
 
 
-def cluster(df: DataFrame, cols: Sequence[str], files: int | None = None) -> DataFrame:
+def cluster(df: DataFrame, cols: Sequence[str], files: int | None = None,
+            bounds: dict[str, list[float]] | None = None) -> DataFrame:
     """Rows of ``df``, unchanged, range-partitioned and sorted for data skipping.
 
     ``files`` fixes the number of output partitions; when ``None`` Spark's
@@ -97,6 +109,8 @@ def cluster(df: DataFrame, cols: Sequence[str], files: int | None = None) -> Dat
     hash of the whole row is the range key's tie-breaker, so a value held by
     a large share of the rows is spread over several partitions instead of
     one, and a retried task sends every row where the first attempt did.
+    Multi-column layouts take their bucket bounds from ``bounds`` when given
+    (see :func:`bound_columns`), else from a pass over the layout columns.
     """
     cols = list(cols)
     if not cols:
@@ -105,7 +119,8 @@ def cluster(df: DataFrame, cols: Sequence[str], files: int | None = None) -> Dat
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
     if len(cols) == 1:
         return df.repartitionByRange(*parts, F.col(cols[0]), spread).sortWithinPartitions(cols[0])
-    bounds = quantile_bounds(df, cols)
+    if bounds is None or any(c not in bounds for c in cols):
+        bounds = quantile_bounds(df, cols)
     bucketed = with_buckets(df, cols, bounds)
     names = [f"__bucket_{i}" for i in range(len(cols))]
     keyed = bucketed.withColumn(Z_KEY, zorder_key([F.col(n) for n in names])).drop(*names)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shopflow.operators import gold, quality, silver
-from shopflow.operators.layout import TABLE_LAYOUTS
+from shopflow.operators.layout import TABLE_LAYOUTS, bound_columns
 from shopflow.sources.sinks import set_table_properties, store_table
 
 NAMESPACE = "retail"
@@ -62,6 +62,8 @@ def store_layer_table(
     *,
     rules: tuple = (),
     files: int | None = None,
+    bounds: dict[str, list[float]] | None = None,
+    gather_bounds: tuple[Observation, tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """Store one of the twelve tables and return it read back.
 
@@ -69,10 +71,18 @@ def store_layer_table(
     write (after clustering, so each row is seen once), rows failing a drop
     rule are then removed, and the counts are stored as table properties
     ``rule.<name>.failed`` with ``rule.input_rows``.
+
+    ``gather_bounds`` (an observation and columns) collects clustering bounds
+    of those columns during this write, for a later table built from this
+    one; ``bounds`` passes such bounds in, saving that table a pass.
     """
     obs = Observation() if rules else None
 
     def finish(out: DataFrame) -> DataFrame:
+        if gather_bounds is not None:
+            out = out.observe(gather_bounds[0], *bound_columns(out, gather_bounds[1]))
+        if not rules:
+            return out
         observed, _ = quality.expect_warn(out, rules, obs)
         drops = [r for r in rules if r.action == quality.DROP]
         return quality.expect_drop(observed, drops) if drops else observed
@@ -86,7 +96,8 @@ def store_layer_table(
         layout=TABLE_LAYOUTS[table],
         files=files,
         reuse_input=layer_of(table) == "gold",
-        finish=finish if rules else None,
+        finish=finish if (rules or gather_bounds is not None) else None,
+        bounds=bounds,
     )
     if obs is not None:
         counts = obs.get

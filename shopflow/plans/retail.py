@@ -12,11 +12,12 @@ means the current time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import as_of_literal
 from shopflow.operators import current_state, gold, integrity, quality, reports, silver
+from shopflow.operators.layout import TABLE_LAYOUTS, bounds_from
 from shopflow.plans.layers import (
     COMMENTS,
     ENTITIES,
@@ -389,13 +390,20 @@ def refresh_all(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, na
     """
     t = as_of_literal(as_of)
     raw = _raw(spark, source_dir, fmt, layout)
+    bounds = {}
     for entity in ENTITIES:
-        store_layer_table(raw[entity], f"bronze_{entity}", namespace)
+        # Silver layouts over several columns get their bucket bounds from
+        # the bronze write, which reads those columns anyway.
+        later = TABLE_LAYOUTS[f"silver_{entity}"]
+        gather = (Observation(), later) if len(later) > 1 else None
+        store_layer_table(raw[entity], f"bronze_{entity}", namespace, gather_bounds=gather)
+        if gather is not None:
+            bounds[entity] = bounds_from(gather[0].get, later)
     s = {}
     for entity in ENTITIES:
         bronze = read_layer(spark, f"bronze_{entity}", namespace)
         df, rules = build_silver(entity, bronze, t)
-        s[entity] = store_layer_table(df, f"silver_{entity}", namespace, rules=rules)
+        s[entity] = store_layer_table(df, f"silver_{entity}", namespace, rules=rules, bounds=bounds.get(entity))
     perf = None
     for table in TABLES[8:]:
         mart = build_gold(table, s, t, product_performance=perf)

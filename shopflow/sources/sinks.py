@@ -85,6 +85,7 @@ def store_table(
     properties: Mapping[str, str] | None = None,
     reuse_input: bool = False,
     finish=None,
+    bounds: dict[str, list[float]] | None = None,
 ) -> DataFrame:
     """Replace table ``namespace.name`` with ``df`` and return it read back.
 
@@ -108,7 +109,7 @@ def store_table(
     cached = reuse_input and bool(layout)
     source = df.persist(StorageLevel.MEMORY_AND_DISK) if cached else df
     try:
-        out = cluster(source, layout, files) if layout else source
+        out = cluster(source, layout, files, bounds) if layout else source
         if finish is not None:
             out = finish(out)
         (
