@@ -1,12 +1,17 @@
-"""Connected components of a graph given as a table of links, with joins and aggregates only."""
+"""Groups of linked rows, with joins and aggregates only: candidate pairs by shared keys, and connected components."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.batches import stored
 
+#: Nodes that share a key are compared pair by pair up to this number.
+FEW = 16
+
 
 def _is_star_forest(links: DataFrame) -> bool:
     """True if every node has one smaller neighbour at most, and none that has one is a neighbour of larger ones."""
@@ -37,3 +42,36 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("least").alias("b")), F.struct("a", F.col("least").alias("b")))).alias("link"))
         links = stored(small.select("link.*").where("a <> b").distinct(), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+
+
+def linked_by_meetings(meetings: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that connect all nodes which share a key and which ``compare`` finds similar.
+
+    ``meetings`` holds (key, node); ``compare`` takes pairs (a, b) and returns
+    those that are similar. Where few nodes meet, all pairs are compared. Where
+    many do, each is compared with some hubs first. Nodes that this leaves apart
+    from the others are compared with more hubs, and in the end with all of them.
+    """
+    sizes = stored(meetings.groupBy("key").count().where("count > 1"), "block-sizes")
+    meetings = stored(meetings.join(sizes, "key"), "blocks")
+    few, many = meetings.where(F.col("count") <= FEW).select("key", "node"), meetings.where(F.col("count") > FEW).select("key", "node")
+    pairs = few.withColumnRenamed("node", "a").join(few.withColumnRenamed("node", "b"), "key").where("a < b").select("a", "b")
+    links, apart = None, many.select("key", "node")
+    for seeds in (4, 16, None):
+        if seeds:
+            order = F.xxhash64("node", F.pmod("key", F.lit(seeds)))
+            hubs = stored(many.groupBy("key").agg(F.min(F.struct(order, "node"))["node"].alias("hub")), "hubs")
+        else:
+            hubs = many.select("key", F.col("node").alias("hub"))
+        met = apart.join(hubs, "key").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+        found = compare(pairs.union(met).distinct() if links is None else met.distinct())
+        links = stored(found if links is None else links.union(found), "similar")
+        if seeds is None or many.isEmpty():
+            break
+        reached = connected_components(links)
+        labelled = stored(many.join(reached, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")), "labelled")
+        main = stored(labelled.groupBy("key", "component").count().groupBy("key").agg(F.max(F.struct("count", "component"))["component"].alias("main")), "main")
+        apart = stored(labelled.join(main, "key").where("component <> main").select("key", "node"), "apart")
+        if apart.isEmpty():
+            break
+    return links
