@@ -35,11 +35,13 @@ def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, depth:
     return length
 
 
-def sort_suffixes(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, depth: int) -> np.ndarray:
+def sort_suffixes(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, depth: int, whole: np.ndarray) -> np.ndarray:
     """Order of the suffixes by their first ``depth`` bytes: a merge sort, all pairs of runs at once.
 
     Suffixes are first put in order of their leading bytes, so that a merge
     only has to look at those that tie with the place where two runs meet.
+    ``whole`` has the hash of each suffix's first ``depth`` bytes, which
+    settles comparisons of equal strings at once.
     """
     lead = np.zeros(len(starts), dtype=np.uint64)
     for i in range(min(8, depth)):
@@ -58,7 +60,9 @@ def sort_suffixes(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, de
         while (todo := np.flatnonzero(low < high)).size:
             half = (low[todo] + high[todo]) // 2
             other = starts[order[half]]
-            same = common_extension(hashes, mine[todo], other, depth)
+            same = np.full(len(todo), depth)
+            unlike = np.flatnonzero(whole[order[at[todo]]] != whole[order[half]])
+            same[unlike] = common_extension(hashes, mine[todo[unlike]], other[unlike], depth)
             differ = same < depth
             step = np.where(differ, same, 0)
             before = np.where(differ, data[other + step] < data[mine[todo] + step], ~left[todo])  # on a tie, the left run goes first
@@ -79,7 +83,7 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarra
     likely = by[np.concatenate([again, [False]]) | np.concatenate([[False], again])]
     if not len(likely):
         return number
-    order = likely[sort_suffixes(data, hashes, starts[likely], depth)]
+    order = likely[sort_suffixes(data, hashes, starts[likely], depth, whole[likely])]
     same = np.ones(len(order) - 1, dtype=bool)
     for i in range(depth):
         same &= data[starts[order[1:]] + i] == data[starts[order[:-1]] + i]

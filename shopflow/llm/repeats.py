@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 #: Bytes of text in a part, and contexts from which a phrase counts as frequent.
-PART_BYTES, FREQUENT = 4 << 20, 1000
+PART_BYTES, FREQUENT = 8 << 20, 1000
 _ENTRY = np.dtype([("phrase", "<u4"), ("context", "<u8")])
 _MANY = np.uint64(1 << 63)
 NOTHING, COPY, COMPARE, SPREAD = range(4)
@@ -151,15 +151,16 @@ def _judge(frequent: int) -> Callable[[pa.Table], pa.Table]:
         """For a group of phrases from all parts: what each part is to do with each."""
         parts, entries = table.column("part").to_numpy(), [np.frombuffer(e, _ENTRY) for e in table.column("entries").to_pylist()]
         part, entry = np.repeat(parts, [len(e) for e in entries]), np.concatenate(entries)
-        by = np.lexsort((part, entry["phrase"]))
+        by = np.lexsort((part, entry["context"], entry["phrase"]))
         phrase, context = entry["phrase"][by], entry["context"][by]
-        new = _firsts(phrase)
+        new, other = _firsts(phrase), _firsts(phrase, context)
         starts, group = np.flatnonzero(new), np.cumsum(new) - 1
         many = context >= _MANY
-        differ = np.logical_or.reduceat(many | (context != context[starts][group]), starts)[group]
-        contexts = np.add.reduceat(np.where(many, context & ~_MANY, np.uint64(1)), starts)[group]
+        differ = np.logical_or.reduceat(many | ~new & other, starts)[group]
+        contexts = np.add.reduceat(np.where(many, context & ~_MANY, other.astype(np.uint64)), starts)[group]
         verdict = np.empty(len(by), dtype=np.uint8)
-        verdict[by] = np.where(differ, np.where(contexts >= frequent, SPREAD, COMPARE), np.where(new, NOTHING, COPY))
+        first = np.where(differ, np.where(contexts >= frequent, SPREAD, COMPARE), NOTHING)
+        verdict[by] = np.where(many | other, first, COPY)  # the same surroundings as in an earlier part
         ends = np.cumsum([len(e) for e in entries])
         data = [verdict[end - len(e) : end].tobytes() for end, e in zip(ends, entries)]
         return pa.table({"part": table.column("part"), "group": table.column("group"), "data": pa.array(data, pa.binary())})
