@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopflow.llm.batches import stored
 
 #: Nodes that share a key are compared pair by pair up to this number.
-FEW = 16
+FEW = 4
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -29,6 +29,8 @@ from shopflow.llm.repeats import PART_BYTES, _firsts, _spans, in_parts, mix
 
 #: Ratio of the largest to the smallest set size in a band.
 BAND = 1.6
+#: Bits of the sketch that rules out most pairs before their sets are read.
+SKETCH_BITS = 2048
 
 
 def shingles(text: str | None, size: int = 5) -> np.ndarray:
@@ -68,6 +70,12 @@ def block_keys(found: np.ndarray, common: np.ndarray, threshold: float) -> np.nd
     return np.unique(np.concatenate(keys))
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """2,048 parity bits: each shingle flips one, so that sets differ in at least as many shingles as bits."""
+    bits = np.bincount((mix(found) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(bits.astype(np.uint8)).tobytes()
+
+
 def _common_shingles(docs: DataFrame, size: int, sample: int, share: float) -> np.ndarray:
     """Shingles in at least ``share`` of about ``sample`` documents, sorted, then a last entry that equals none.
 
@@ -131,19 +139,20 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, id
         by = np.argsort(row, kind="stable")
         mine = {r: key[by[a:b]].view(np.int64).tolist() for r, a, b in zip(*_spans(row[by]))}
         return pa.table({"doc_id": table.column("doc_id"), "n_shingles": pa.array(list(map(len, found)), pa.int64()), "keys": pa.array([mine.get(i, []) for i in range(len(found))], pa.list_(pa.int64())),
+                         "sketch": pa.array([sketch(f) if i in mine else None for i, f in enumerate(found)], pa.binary()),
                          "shingles": pa.array([f.tobytes() if i in mine else None for i, f in enumerate(found)], pa.binary())})
 
     told = placed.groupBy("part").applyInArrow(send, "part int, group int, data binary").groupBy("group").applyInArrow(judge, "part int, group int, data binary")
-    sets = stored(placed.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(meet, "doc_id long, n_shingles long, keys array<long>, shingles binary"), "shingles")
+    sets = stored(placed.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(meet, "doc_id long, n_shingles long, keys array<long>, sketch binary, shingles binary"), "shingles")
 
     # equal sets are one document from here on
     digest = F.sha2("shingles", 256)
     classes = stored(sets.where("shingles IS NOT NULL AND doc_id IS NOT NULL").groupBy(digest.alias("digest")).agg(F.min("doc_id").alias("first")), "shingle-classes")
     members = sets.where("shingles IS NOT NULL").select("doc_id", digest.alias("digest")).join(classes, "digest")
     copies = members.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a <> b")
-    firsts = stored(sets.join(members.where("doc_id = first").select("doc_id", "digest"), "doc_id").where(digest == F.col("digest")).drop("digest"), "shingle-sets")
-    meetings = firsts.select(F.explode("keys").alias("key"), F.col("doc_id").alias("node"))
-    links = linked_by_meetings(meetings, lambda pairs: _compare(pairs, firsts, threshold))
+    copies = stored(copies, "equal-sets")
+    meetings = sets.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti").select(F.explode("keys").alias("key"), F.col("doc_id").alias("node"))
+    links = linked_by_meetings(meetings, lambda pairs: _compare(pairs, sets, threshold))
     reached = connected_components(copies.union(links))
     return sets.select("doc_id", "n_shingles").join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
@@ -151,21 +160,33 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, id
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
-    pairs = stored(pairs, "pairs")
+    """The pairs (a, b) whose shingle sets are similar enough: first by their sketches, then by all shingles."""
     hundredths = round(threshold * 100)
 
-    def run(batches):
+    def possible(batches):
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("left", "right"))
+            bits, sizes = np.bitwise_count(left ^ right).sum(axis=1), [batch.column(c).to_numpy() for c in ("left_size", "right_size")]
+            # |A ^ B| <= (|A| + |B|) (1 - t) / (1 + t)
+            kept = (bits.astype(np.int64) * (100 + hundredths) <= (sizes[0] + sizes[1]) * (100 - hundredths)) & (100 * np.minimum(*sizes) >= hundredths * np.maximum(*sizes))
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
+
+    def similar(batches):
         for batch in batches:
             kept = []
             for a, b in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
                 a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True)) if 100 * min(len(a), len(b)) >= hundredths * max(len(a), len(b)) else 0
+                both = len(np.intersect1d(a, b, assume_unique=True))
                 kept.append(100 * both >= hundredths * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    left, right = (sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(side)) for end, side in (("a", "left"), ("b", "right")))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+    known = sets.where("shingles IS NOT NULL")
+    for end, side in (("a", "left"), ("b", "right")):
+        pairs = pairs.join(known.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"{side}_size"), F.col("sketch").alias(side)), end)
+    pairs = stored(pairs.select("a", "b", "left", "left_size", "right", "right_size").mapInArrow(possible, "a long, b long"), "pairs")
+    for end, side in (("a", "left"), ("b", "right")):
+        pairs = pairs.join(known.select(F.col("doc_id").alias(end), F.col("shingles").alias(side)), end)
+    return pairs.select("a", "b", "left", "right").mapInArrow(similar, "a long, b long")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
