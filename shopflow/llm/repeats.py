@@ -251,6 +251,8 @@ def without_repeats(docs: DataFrame, finder: Finder, finish: Callable[[str | Non
     ``docs`` holds doc_id, text and any columns to carry along. ``finish``
     takes a text and a boolean per unit and returns the values of ``result``.
     """
+    own = {c: f"carried_{i}" for i, c in enumerate(c for c in docs.columns if c not in ("doc_id", "text"))}
+    docs = docs.withColumnsRenamed(own)
     carried = [c for c in docs.columns if c != "text"]
     placed, groups = in_parts(docs, finder.part_bytes)
     texts = placed.select("part", "doc_id", "text", *(c for c in carried if c != "doc_id"))
@@ -306,4 +308,4 @@ def without_repeats(docs: DataFrame, finder: Finder, finish: Callable[[str | Non
     repeats = sent.groupBy("group").applyInArrow(_compare(finder, kind), "part int, group int, data binary")
     kinds = dict(docs.dtypes)
     carried_schema = "".join(f"`{c}` {kinds[c]}, " for c in carried)
-    return texts.groupBy("part").cogroup(told.union(repeats).groupBy("part")).applyInArrow(clean, carried_schema + schema)
+    return texts.groupBy("part").cogroup(told.union(repeats).groupBy("part")).applyInArrow(clean, carried_schema + schema).withColumnsRenamed({new: old for old, new in own.items()})
