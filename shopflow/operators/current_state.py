@@ -16,11 +16,13 @@ def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version`` value.
 
     Rows that tie on ``(key, version)`` must be exact copies (as landed
-    re-sends are), so which of them is kept does not matter.
+    re-sends are), so which of them is kept does not matter. A row without a
+    version is older than any row with one.
     """
     cols = df.columns
+    order = F.struct(F.col(version).isNotNull(), F.col(version))
     latest = df.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version)).alias("__row")
+        F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("__row")
     )
     return latest.select(*[F.col("__row")[c].alias(c) for c in cols])
 

@@ -99,8 +99,12 @@ def completed_order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def completed_order_multiplicity(orders: DataFrame) -> DataFrame:
-    """Per ``order_id``: how many completed order rows carry it (``k``)."""
-    return completed_orders(orders).groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
+    """Per ``order_id`` and status: how many completed order rows carry it (``k``).
+
+    The status is part of the key so that a join on ``order_id`` shuffles this
+    side anew; Spark splits an order with very many lines only then.
+    """
+    return completed_orders(orders).groupBy("order_id", "order_status").agg(F.count(F.lit(1)).alias("k")).drop("order_status")
 
 
 def product_sales_metrics(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -108,9 +112,7 @@ def product_sales_metrics(items: DataFrame, orders: DataFrame) -> DataFrame:
 
     Equal to aggregating :func:`completed_order_lines`, but each item is
     joined once to its order's multiplicity ``k`` and weighted by it, so a
-    many-times repeated order never multiplies rows in the join. The
-    multiplicity is aggregated on ``order_id``, the same key the join
-    shuffles on, so Spark reuses that partitioning.
+    many-times repeated order adds at most a row per status to the join.
     """
     weighted = items.join(completed_order_multiplicity(orders), "order_id", "inner")
     k = F.col("k")

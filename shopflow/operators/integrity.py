@@ -55,7 +55,7 @@ def referential_integrity(feeds: dict[str, DataFrame]) -> DataFrame:
 
 def orphan_rows(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-null key matches no parent row, every column kept."""
-    keys = parent_keys(parent, parent_key).withColumnRenamed(parent_key, child_key)
+    keys = parent.select(F.col(parent_key).alias(child_key)).filter(F.col(child_key).isNotNull())
     return (
         child.filter(F.col(child_key).isNotNull())
         .join(keys, child_key, "left_anti")

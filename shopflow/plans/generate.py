@@ -40,7 +40,7 @@ def _finish(df: DataFrame, output_path: str | None, fmt: str) -> DataFrame:
 
 
 def generate_customers(spark: SparkSession, source_dir: str, num_customers: int | None = None,
-                       partitions: int = 8, seed: int = S.DEFAULT_SEED,
+                       partitions: int | None = None, seed: int = S.DEFAULT_SEED,
                        output_path: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Synthetic customers; ``num_customers`` defaults to the customer feed's key count."""
     n = num_customers if num_customers is not None else feed_sizes(spark, source_dir, ("customers",))["customers"]
@@ -48,7 +48,7 @@ def generate_customers(spark: SparkSession, source_dir: str, num_customers: int
 
 
 def generate_products(spark: SparkSession, source_dir: str, num_products: int | None = None,
-                      partitions: int = 4, seed: int = S.DEFAULT_SEED,
+                      partitions: int | None = None, seed: int = S.DEFAULT_SEED,
                       output_path: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Synthetic catalog; ``num_products`` defaults to the product feed's key count."""
     n = num_products if num_products is not None else feed_sizes(spark, source_dir, ("products",))["products"]
@@ -56,7 +56,7 @@ def generate_products(spark: SparkSession, source_dir: str, num_products: int |
 
 
 def generate_orders(spark: SparkSession, source_dir: str, num_orders: int | None = None,
-                    num_customers: int | None = None, partitions: int = 8, seed: int = S.DEFAULT_SEED,
+                    num_customers: int | None = None, partitions: int | None = None, seed: int = S.DEFAULT_SEED,
                     output_path: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Synthetic orders; sizes default to the order and customer feeds' key counts."""
     need = [e for e, v in (("orders", num_orders), ("customers", num_customers)) if v is None]
@@ -68,7 +68,7 @@ def generate_orders(spark: SparkSession, source_dir: str, num_orders: int | None
 
 def generate_order_items(spark: SparkSession, source_dir: str, num_order_items: int | None = None,
                          num_orders: int | None = None, num_products: int | None = None,
-                         partitions: int = 8, seed: int = S.DEFAULT_SEED,
+                         partitions: int | None = None, seed: int = S.DEFAULT_SEED,
                          output_path: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Synthetic order lines; sizes default to the line, order and product feeds' key counts."""
     given = {"order_items": num_order_items, "orders": num_orders, "products": num_products}

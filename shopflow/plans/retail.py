@@ -12,6 +12,8 @@ means the current time.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -332,19 +334,20 @@ def customer_cohort_activity(spark: SparkSession, source_dir: str, as_of=REPORTI
 
 
 def orders_current_state(spark: SparkSession, source_dir: str, namespace: str = NAMESPACE,
-                         target: str = "orders_current_state") -> DataFrame:
+                         target: str | None = None) -> DataFrame:
     """Merge the order feed under ``source_dir`` into ``target``, keeping each
     order's latest landing.
 
-    The target records the feed it tracks (table property ``source``); a
-    target built from another feed is started over rather than mixed with it.
+    Stored orders always stay: name one ``target`` to merge several folders
+    into it. By default every folder has a table of its own.
     """
     batch = _raw(spark, source_dir, entities=("orders",))["orders"]
-    return merge_orders_batch(spark, batch, namespace, target, source=source_dir)
+    own = f"orders_current_state_{zlib.crc32(source_dir.rstrip('/').encode()):08x}"
+    return merge_orders_batch(spark, batch, namespace, target or own)
 
 
 def merge_orders_batch(spark: SparkSession, batch: DataFrame, namespace: str = NAMESPACE,
-                       target: str = "orders_current_state", source: str | None = None) -> DataFrame:
+                       target: str = "orders_current_state") -> DataFrame:
     """Upsert one batch of order landings into the current-state table.
 
     The merged rows are checkpointed (written under ``spark.checkpoint.dir``)
@@ -352,14 +355,11 @@ def merge_orders_batch(spark: SparkSession, batch: DataFrame, namespace: str = N
     """
     fq = f"{namespace}.{target}"
     existing = spark.table(fq) if spark.catalog.tableExists(fq) else None
-    if existing is not None and source is not None and table_properties(spark, fq).get("source") != source:
-        existing = None
     merged = current_state.merge_latest(existing, batch, "order_id", "landed_ts")
     if existing is not None:
         merged = merged.checkpoint(eager=True)
     return store_table(merged, target, namespace, quality="silver",
-                       comment="Latest landed version of each order", layout=("order_id",),
-                       properties={"source": source} if source else None)
+                       comment="Latest landed version of each order", layout=("order_id",))
 
 
 def order_items_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:

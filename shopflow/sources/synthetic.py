@@ -72,7 +72,7 @@ def _base(spark: SparkSession, rows: int, partitions: int | None) -> DataFrame:
     return spark.range(0, int(rows), 1, int(partitions))
 
 
-def generate_customers(spark: SparkSession, num_customers: int = 100_000, partitions: int | None = 8,
+def generate_customers(spark: SparkSession, num_customers: int = 100_000, partitions: int | None = None,
                        seed: int = DEFAULT_SEED) -> DataFrame:
     """Customers with template names, derived email, keyed country, sign-up hour and tier."""
     d = Draws(seed, "customers")
@@ -97,7 +97,7 @@ def generate_customers(spark: SparkSession, num_customers: int = 100_000, partit
     )
 
 
-def generate_products(spark: SparkSession, num_products: int = 10_000, partitions: int | None = 4,
+def generate_products(spark: SparkSession, num_products: int = 10_000, partitions: int | None = None,
                       seed: int = DEFAULT_SEED) -> DataFrame:
     """Catalog with SKU, category hashed from the product key and a price per category."""
     d = Draws(seed, "products")
@@ -121,7 +121,7 @@ def generate_products(spark: SparkSession, num_products: int = 10_000, partition
 
 
 def generate_orders(spark: SparkSession, num_orders: int = 500_000, num_customers: int = 100_000,
-                    partitions: int | None = 8, seed: int = DEFAULT_SEED) -> DataFrame:
+                    partitions: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Orders with buyer, minute, weighted status, payment, amounts and ship time.
 
     Ship times are drawn independently of order times and rows whose ship
@@ -153,7 +153,7 @@ def generate_orders(spark: SparkSession, num_orders: int = 500_000, num_customer
 
 
 def generate_order_items(spark: SparkSession, num_order_items: int = 1_000_000, num_orders: int = 500_000,
-                         num_products: int = 10_000, partitions: int | None = 8,
+                         num_products: int = 10_000, partitions: int | None = None,
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """Order lines with order and product keys, quantity, price and optional discount."""
     d = Draws(seed, "order_items")

@@ -79,11 +79,23 @@ def _start(source: DataFrame, target: str, checkpoint: str, fmt: str):
 
 
 def _finish(query, metrics_name: str | None) -> list[dict]:
-    query.awaitTermination()
+    """Wait for a stream to end and return its micro-batches.
+
+    Spark keeps the progress of the latest batches only, so it is gathered
+    while the stream runs; a batch that slipped through raises an error.
+    """
+    batches, ended = {}, False
+    while not ended:
+        ended = query.awaitTermination(0.5)
+        for p in query.recentProgress:
+            if p.numInputRows or p.batchId not in batches:
+                batches[p.batchId] = p
     if query.exception() is not None:
         raise query.exception()
+    if batches and len(batches) <= max(batches) - min(batches):
+        raise RuntimeError("the progress of some micro-batches was lost")
     out = []
-    for p in query.recentProgress:
+    for _, p in sorted(batches.items()):
         observed = (p.observedMetrics or {}).get(metrics_name) if metrics_name else None
         out.append(
             {
@@ -163,7 +175,7 @@ def run_streams(specs: list[StreamSpec], fmt: str = "parquet", concurrent: bool
     """
     if not concurrent:
         return [run_stream(s.source.sparkSession, s.source, s.target, s.checkpoint, s.metrics_name, fmt)
-                for s in specs]
+                if s.source is not None else [] for s in specs]
     queries = [_start(s.source, s.target, s.checkpoint, fmt) if s.source is not None else None for s in specs]
     return [_finish(q, s.metrics_name) if q is not None else [] for q, s in zip(queries, specs)]
 

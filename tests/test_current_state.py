@@ -54,3 +54,19 @@ def test_deduplicate_rows_keeps_distinct_rows(spark):
 def test_order_items_deduplicated_is_one_row_per_id(spark, odd):
     out = retail.order_items_deduplicated(spark, odd)
     assert out.count() == out.select("id").distinct().count()
+
+
+def test_merging_a_second_folder_keeps_the_first(spark, odd, scratch_dir):
+    feed = spark.read.parquet(f"{odd}/shop_orders.parquet")
+    for part in (0, 1):
+        feed.filter(F.pmod("order_id", F.lit(2)) == part).write.parquet(f"{scratch_dir}/{part}/shop_orders.parquet")
+        retail.orders_current_state(spark, f"{scratch_dir}/{part}", "state_test", "two_folders")
+    merged = spark.table("state_test.two_folders")
+    assert merged.count() == feed.select("order_id").distinct().count()
+    before = normalize(merged.collect())
+    assert normalize(retail.orders_current_state(spark, f"{scratch_dir}/0", "state_test", "two_folders").collect()) == before
+
+
+def test_a_row_without_version_is_the_oldest(spark):
+    rows = spark.createDataFrame([(1, None, "a"), (2, None, "b"), (2, 5, "c")], "id int, version int, value string")
+    assert normalize(current_state.latest_versions(rows, "id", "version").collect()) == normalize([(1, None, "a"), (2, 5, "c")])

@@ -81,3 +81,13 @@ def test_dev_view_returns_ten_rows(spark, sf01):
     assert samples.taxi_view_dev(spark, sf01).count() == 10
     preview = retail.report_customer_preview(spark, sf01, order_by=["country"]).collect()
     assert len(preview) == 10
+
+
+def test_repeated_orders_count_each_time_in_product_sales(spark):
+    from shopflow.operators import gold
+
+    items = spark.sql(
+        "SELECT 1 AS order_id, 7 AS product_id, 1 AS order_item_id, 2 AS quantity, CAST(10 AS decimal(10,2)) AS final_amount, CAST(1 AS decimal(10,2)) AS discount_amount")
+    orders = spark.createDataFrame([(1, "shipped"), (1, "delivered"), (1, "delivered"), (1, "pending")], "order_id int, order_status string")
+    row = gold.product_sales_metrics(items, orders).first()
+    assert (row.total_units_sold, row.total_revenue, row.total_transactions) == (6, 30, 3)
