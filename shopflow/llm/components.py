@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.batches import stored
@@ -44,34 +44,44 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
 
 
-def linked_by_meetings(meetings: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_by_meetings(meetings: DataFrame, compare: Callable[[DataFrame], DataFrame], near: Callable[[str, str], Column] | None = None) -> DataFrame:
     """Links (a, b) that connect all nodes which share a key and which ``compare`` finds similar.
 
     ``meetings`` holds (key, node); ``compare`` takes pairs (a, b) and returns
-    those that are similar. Where few nodes meet, all pairs are compared. Where
-    many do, each is compared with some hubs first. Nodes that this leaves apart
-    from the others are compared with more hubs, and in the end with all of them.
+    those that are similar. With ``near``, ``meetings`` also holds a ``mark`` of
+    each node, and pairs whose marks don't satisfy it are dropped where they arise.
+
+    Where few nodes meet, all pairs are compared. Where many do, each is
+    compared with some hubs first. Nodes that this leaves apart from the others
+    are compared with more hubs, and in the end with all of them.
     """
+    columns = ["node", "mark"] if near else ["node"]
+
+    def met(nodes: DataFrame, others: DataFrame, which: str = "node <> other_node") -> DataFrame:
+        both = nodes.select("key", *columns).join(others.select("key", *[F.col(c).alias(f"other_{c}") for c in columns]), "key").where(which)
+        if near:
+            both = both.where(near("mark", "other_mark"))
+        return both.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+
     sizes = stored(meetings.groupBy("key").count().where("count > 1"), "block-sizes")
     meetings = stored(meetings.join(sizes, "key"), "blocks")
-    few, many = meetings.where(F.col("count") <= FEW).select("key", "node"), meetings.where(F.col("count") > FEW).select("key", "node")
-    pairs = few.withColumnRenamed("node", "a").join(few.withColumnRenamed("node", "b"), "key").where("a < b").select("a", "b")
-    links, apart = None, many.select("key", "node")
+    few, many = meetings.where(F.col("count") <= FEW), meetings.where(F.col("count") > FEW)
+    links, apart = None, many
     for seeds in (4, 16, None):
+        hubs = many
         if seeds:
             order = F.xxhash64("node", F.pmod("key", F.lit(seeds)))
-            hubs = stored(many.groupBy("key").agg(F.min(F.struct(order, "node"))["node"].alias("hub")), "hubs")
-        else:
-            hubs = many.select("key", F.col("node").alias("hub"))
-        met = apart.join(hubs, "key").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-        found = compare(pairs.union(met).distinct() if links is None else met.distinct())
+            hubs = many.groupBy("key").agg(F.min(F.struct(order, *columns)).alias("hub"))
+            hubs = stored(hubs.select("key", *[F.col("hub")[c].alias(c) for c in columns]), "hubs")
+        pairs = met(apart, hubs)
+        found = compare((met(few, few, "node < other_node").union(pairs) if links is None else pairs).distinct())
         links = stored(found if links is None else links.union(found), "similar")
         if seeds is None or many.isEmpty():
             break
         reached = connected_components(links)
-        labelled = stored(many.join(reached, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")), "labelled")
+        labelled = stored(many.join(reached, "node", "left").select("key", *columns, F.coalesce("component", "node").alias("component")), "labelled")
         main = stored(labelled.groupBy("key", "component").count().groupBy("key").agg(F.max(F.struct("count", "component"))["component"].alias("main")), "main")
-        apart = stored(labelled.join(main, "key").where("component <> main").select("key", "node"), "apart")
+        apart = stored(labelled.join(main, "key").where("component <> main").select("key", *columns), "apart")
         if apart.isEmpty():
             break
     return links

@@ -75,3 +75,9 @@ def test_empty_table(docs):
     empty = docs.limit(0)
     for operator in (remove_passages, remove_bytes, similar_documents):
         assert operator(empty).count() == 0
+
+
+def test_lines_of_very_many_words_repeat_too(spark):
+    long = "same word " * 40_000
+    docs = spark.createDataFrame([(1, long), (2, "a line of its own\n" + long)], "doc_id long, text string")
+    assert [tuple(r) for r in repeated_lines(docs).collect()] == [(2, 1)]
