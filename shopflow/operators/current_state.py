@@ -8,7 +8,7 @@ before the shuffle, so a hot key never gathers all its copies in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,24 @@ def merge_latest(target: DataFrame | None, batch: DataFrame, key: str, version:
     return latest_versions(rows, key, version)
 
 
+def status_history(orders: DataFrame) -> DataFrame:
+    """Each landed version of each order, numbered by landing time, with the status before it.
+
+    Rows equal in ``order_id`` and ``landed_ts`` are copies and count once;
+    they are combined map-side, so the window sees versions only.
+    """
+    versions = orders.groupBy("order_id", "landed_ts").agg(F.min(F.struct("order_ts", "order_status")).alias("of"))
+    by_landing = Window.partitionBy("order_id").orderBy("landed_ts")
+    return versions.select(
+        "order_id",
+        F.row_number().over(by_landing).alias("version"),
+        "of.order_ts",
+        "landed_ts",
+        "of.order_status",
+        F.lag("of.order_status").over(by_landing).alias("previous_status"),
+    )
+
+
 def deduplicate_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once; NULL equals NULL when comparing rows."""
     return df.distinct()

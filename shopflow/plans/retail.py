@@ -348,18 +348,17 @@ def orders_current_state(spark: SparkSession, source_dir: str, namespace: str =
 
 def merge_orders_batch(spark: SparkSession, batch: DataFrame, namespace: str = NAMESPACE,
                        target: str = "orders_current_state") -> DataFrame:
-    """Upsert one batch of order landings into the current-state table.
-
-    The merged rows are checkpointed (written under ``spark.checkpoint.dir``)
-    before the target is replaced, since the target is also an input.
-    """
+    """Upsert one batch of order landings into the current-state table."""
     fq = f"{namespace}.{target}"
     existing = spark.table(fq) if spark.catalog.tableExists(fq) else None
     merged = current_state.merge_latest(existing, batch, "order_id", "landed_ts")
-    if existing is not None:
-        merged = merged.checkpoint(eager=True)
     return store_table(merged, target, namespace, quality="silver",
-                       comment="Latest landed version of each order", layout=("order_id",))
+                       comment="Latest landed version of each order", layout=("order_id",), reuse_input=True)
+
+
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed version of each order, with the status it moved from."""
+    return current_state.status_history(_raw(spark, source_dir, entities=("orders",))["orders"])
 
 
 def order_items_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -442,15 +441,10 @@ def publish_tables(spark: SparkSession, source_dir: str, schema: str = "retail",
 
 def rewrite_clustered(spark: SparkSession, table: str, cols, files: int | None = None,
                       namespace: str = NAMESPACE) -> DataFrame:
-    """Rewrite an existing table clustered on ``cols``; rows and properties are kept.
-
-    The table is both input and output, so its rows are first checkpointed
-    under ``spark.checkpoint.dir``, which cuts the lineage to the old files.
-    """
+    """Rewrite an existing table clustered on ``cols``; rows and properties are kept."""
     fq = f"{namespace}.{table}"
     props = {k: v for k, v in table_properties(spark, fq).items() if not k.startswith("transient")}
-    rows = spark.table(fq).checkpoint(eager=True)
-    return store_table(rows, table, namespace, layout=cols, files=files, properties=props)
+    return store_table(spark.table(fq), table, namespace, layout=cols, files=files, properties=props)
 
 
 def zorder_silver_orders(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF,

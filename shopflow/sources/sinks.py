@@ -1,17 +1,21 @@
 """Table sinks: overwrite by path, store catalog tables with properties, clustered.
 
-Tables are stored at an explicit location under the session's warehouse
-folder (``spark.sql.warehouse.dir``), one folder per namespace and table, and
-registered in the catalog. An explicit location lets a later session replace
-a table whose folder already exists.
+Tables are stored under the session's warehouse folder
+(``spark.sql.warehouse.dir``), one folder per namespace and table, and
+registered in the catalog. Each version of a table gets a new folder in it, and
+the catalog entry moves there once everything is written: a write that fails
+leaves the old version in place. Folders of earlier versions are never deleted
+here, so readers that still use them can finish.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from shopflow.operators.layout import cluster
 
@@ -43,7 +47,7 @@ def _ident(name: str) -> str:
 
 
 def table_location(spark: SparkSession, namespace: str, name: str, root: str | None = None) -> str:
-    """Folder of a stored table: ``<root>/<namespace>.db/<name>``."""
+    """Folder that holds the versions of a stored table: ``<root>/<namespace>.db/<name>``."""
     return f"{(root or warehouse_root(spark)).rstrip('/')}/{namespace}.db/{name}"
 
 
@@ -71,6 +75,24 @@ def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in rows}
 
 
+def register_table(spark: SparkSession, table: str, location: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Make ``table`` name the files at ``location``, whatever it named before, and return it.
+
+    The entry of a table that keeps its columns and format is moved in one step,
+    so that its name never stops working, and keeps its properties.
+    """
+    schema = StructType([StructField(f.name, f.dataType) for f in schema])
+    if spark.catalog.tableExists(table):
+        about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(table)}").collect()}
+        if spark.table(_ident(table)).dtypes == [(f.name, f.dataType.simpleString()) for f in schema] and about.get("Provider", "").lower() == fmt.lower():
+            spark.sql(f"ALTER TABLE {_ident(table)} SET LOCATION {_sql_string(location)}")
+            spark.catalog.refreshTable(_ident(table))
+            return spark.table(_ident(table))
+        spark.sql(f"DROP TABLE {_ident(table)}")
+    spark.catalog.createTable(_ident(table), path=location, source=fmt, schema=schema)
+    return spark.table(_ident(table))
+
+
 def store_table(
     df: DataFrame,
     name: str,
@@ -91,8 +113,8 @@ def store_table(
 
     ``layout`` clusters the rows on those columns (see
     :func:`shopflow.operators.layout.cluster`); ``quality`` and ``comment``
-    become table properties. The write is an overwrite, so a rerun replaces
-    the table rather than appending to it.
+    become table properties. A rerun replaces the table rather than appending
+    to it, and ``df`` may read the table that it replaces.
 
     Clustering reads its input more than once (bounds, range sampling, the
     write). ``reuse_input`` keeps the computed input on the executors (memory,
@@ -112,15 +134,12 @@ def store_table(
         out = cluster(source, layout, files, bounds) if layout else source
         if finish is not None:
             out = finish(out)
-        (
-            out.write.mode("overwrite")
-            .format(fmt)
-            .option("path", table_location(spark, namespace, name, root))
-            .saveAsTable(_ident(fq))
-        )
+        location = f"{table_location(spark, namespace, name, root)}/{uuid.uuid4().hex}"
+        out.write.format(fmt).save(location)
     finally:
         if cached:
             source.unpersist()
+    register_table(spark, fq, location, out.schema, fmt)
     props = dict(properties or {})
     if quality:
         props["quality"] = quality

@@ -81,3 +81,19 @@ def test_rewrite_clustered_keeps_rows_and_properties(spark, sf001):
     kept = sinks.table_properties(spark, "retail.silver_customers")
     assert kept["quality"] == props["quality"] == "silver"
     assert kept["rule.valid_email.failed"] == props["rule.valid_email.failed"]
+
+
+def test_a_failed_write_leaves_the_old_table(spark):
+    sinks.store_table(spark.range(5), "replaced", "sink_test")
+    broken = spark.range(9).selectExpr("if(id = 8, raise_error('stop'), id) AS id").selectExpr("cast(id AS bigint) AS id")
+    with pytest.raises(Exception, match="stop"):
+        sinks.store_table(broken, "replaced", "sink_test")
+    assert spark.table("sink_test.replaced").count() == 5
+
+
+def test_a_table_can_be_built_from_itself_and_change_its_columns(spark):
+    before = sinks.store_table(spark.range(5), "grown", "sink_test", comment="numbers")
+    more = sinks.store_table(before.union(spark.range(5, 7)), "grown", "sink_test")
+    assert more.count() == 7 and before.count() == 5
+    wider = sinks.store_table(more.selectExpr("id", "id * 2 AS twice"), "grown", "sink_test")
+    assert wider.columns == ["id", "twice"] and wider.count() == 7
