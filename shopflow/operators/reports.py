@@ -216,3 +216,25 @@ def reconcile_category_revenue(categories: DataFrame, products: DataFrame) -> Da
         & F.col("category_units").eqNullSafe(F.col("product_units"))
         & (F.col("category_products") == F.col("product_rows")),
     )
+
+
+def current_and_landed_sales(landed: DataFrame, current: DataFrame) -> DataFrame:
+    """The daily mart over all landed rows (``landed``) next to the one over the latest version of each order.
+
+    Keeps every row of ``landed``, that of the NULL day included. Days without
+    current orders have 0 in the current counts and NULL in the other measures.
+    """
+    measures = ["total_orders", "delivered_orders", "cancelled_orders", "total_revenue", "total_subtotal", "total_tax",
+                "total_shipping", "avg_order_value", "unique_customers", "cancellation_rate"]
+    counts = {"total_orders", "delivered_orders", "cancelled_orders", "unique_customers"}
+    now = current.select(F.col("order_date").alias("current_date_key"), *[F.col(m).alias(f"current_{m}") for m in measures])
+    joined = landed.join(now, F.col("order_date").eqNullSafe(F.col("current_date_key")), "left")
+    pairs = [c for m in measures for c in (F.col(m), (F.coalesce(f"current_{m}", F.lit(0)) if m in counts else F.col(f"current_{m}")).alias(f"current_{m}"))]
+    added = F.coalesce("total_revenue", F.lit(0)) - F.coalesce("current_total_revenue", F.lit(0))
+    return joined.select(
+        "order_date",
+        *pairs,
+        (F.col("total_orders") - F.coalesce("current_total_orders", F.lit(0))).alias("added_orders"),
+        added.cast("decimal(21,2)").alias("added_revenue"),
+        "calculation_timestamp",
+    )

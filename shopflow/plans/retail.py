@@ -34,7 +34,7 @@ from shopflow.plans.layers import (
 )
 from shopflow.session import REPORTING_CUTOFF, use_utc
 from shopflow.sources.feeds import LANDING_LAYOUT, read_feeds
-from shopflow.sources.sinks import store_table, table_properties
+from shopflow.sources.sinks import store_table, table_details, table_properties
 
 # ---------------------------------------------------------------- helpers
 
@@ -356,6 +356,15 @@ def merge_orders_batch(spark: SparkSession, batch: DataFrame, namespace: str = N
                        comment="Latest landed version of each order", layout=("order_id",), reuse_input=True)
 
 
+def orders_current_state_gold(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, namespace: str = NAMESPACE) -> DataFrame:
+    """Store ``gold_current_daily_sales``: daily sales over all landed rows and over the latest version of each order."""
+    raw, t = _raw(spark, source_dir, entities=("orders",))["orders"], as_of_literal(as_of)
+    latest = current_state.latest_versions(raw, "order_id", "landed_ts")
+    landed, current = (gold.gold_daily_sales_summary(silver.silver_orders(rows, t), t) for rows in (raw, latest))
+    return store_table(reports.current_and_landed_sales(landed, current), "gold_current_daily_sales", namespace, quality="gold",
+                       comment="Per order day: sales over all landed rows and over the latest version of each order")
+
+
 def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every landed version of each order, with the status it moved from."""
     return current_state.status_history(_raw(spark, source_dir, entities=("orders",))["orders"])
@@ -436,6 +445,17 @@ def publish_tables(spark: SparkSession, source_dir: str, schema: str = "retail",
     )
 
 
+def publish_tables_prod(spark: SparkSession, source_dir: str, schema: str = "retail", as_of=REPORTING_CUTOFF) -> DataFrame:
+    """Publish into the development and the production namespace and list the latter's tables.
+
+    ``separate`` tells whether no development table uses the same files.
+    """
+    publish_tables(spark, source_dir, schema, "dev", as_of)
+    listed = publish_tables(spark, source_dir, schema, "prod", as_of)
+    dev, prod = ({t: table_details(spark, f"{schema}_{env}.{t}")["Location"] for t in TABLES} for env in ("dev", "prod"))
+    return listed.withColumn("separate", F.col("table_name").isin([t for t in TABLES if prod[t] not in dev.values()]))
+
+
 # ---------------------------------------------------------------- layout
 
 

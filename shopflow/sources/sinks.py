@@ -75,6 +75,11 @@ def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in rows}
 
 
+def table_details(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog says about a table, such as its ``Provider`` and ``Location``."""
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(table)}").collect()}
+
+
 def register_table(spark: SparkSession, table: str, location: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Make ``table`` name the files at ``location``, whatever it named before, and return it.
 
@@ -83,8 +88,8 @@ def register_table(spark: SparkSession, table: str, location: str, schema: Struc
     """
     schema = StructType([StructField(f.name, f.dataType) for f in schema])
     if spark.catalog.tableExists(table):
-        about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(table)}").collect()}
-        if spark.table(_ident(table)).dtypes == [(f.name, f.dataType.simpleString()) for f in schema] and about.get("Provider", "").lower() == fmt.lower():
+        same_columns = spark.table(_ident(table)).dtypes == [(f.name, f.dataType.simpleString()) for f in schema]
+        if same_columns and table_details(spark, table).get("Provider", "").lower() == fmt.lower():
             spark.sql(f"ALTER TABLE {_ident(table)} SET LOCATION {_sql_string(location)}")
             spark.catalog.refreshTable(_ident(table))
             return spark.table(_ident(table))

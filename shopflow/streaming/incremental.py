@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.columns import as_of_literal
 from shopflow.operators import quality, silver
-from shopflow.plans.layers import ENTITIES, TABLES, build_gold, layer_of, store_layer_table
+from shopflow.plans.layers import COMMENTS, ENTITIES, TABLES, build_gold, layer_of, store_layer_table
 from shopflow.session import REPORTING_CUTOFF, use_utc
 from shopflow.sources.schemas import FEEDS
-from shopflow.sources.sinks import checkpoint_root, warehouse_root
+from shopflow.sources.sinks import checkpoint_root, ensure_namespace, register_table, set_table_properties, warehouse_root
 
 STREAM_NAMESPACE = "retail_incremental"
 
@@ -166,6 +166,18 @@ class StreamSpec:
     schema: object = None
 
 
+def name_target(spark: SparkSession, table: str, spec: StreamSpec, namespace: str = STREAM_NAMESPACE, fmt: str = "parquet") -> DataFrame:
+    """Give a stream's target its name in the catalog, with comment and quality property.
+
+    Returns the table, which has its columns and no rows before any file landed.
+    """
+    ensure_namespace(spark, namespace)
+    name = f"{namespace}.{table}"
+    register_table(spark, name, spec.target, spec.schema if spec.source is None else spec.source.schema, fmt)
+    set_table_properties(spark, name, {"quality": layer_of(table), "comment": COMMENTS[table]})
+    return spark.table(name)
+
+
 def run_streams(specs: list[StreamSpec], fmt: str = "parquet", concurrent: bool = False) -> list[list[dict]]:
     """Run several triggered streams and wait for all of them.
 
@@ -290,7 +302,8 @@ def incremental_refresh_all(
 
     Bronze and silver take only the new files (per their checkpoints), then
     the four gold marts are rebuilt in batch from the stored silver tables
-    and replace the previous marts. Returns one row per table:
+    and replace the previous marts. All twelve can then be read by name, also
+    while a feed hasn't landed yet. Returns one row per table:
     ``table_name``, ``layer``, ``row_count``.
 
     Silver rows are stamped with ``as_of`` as their ingestion time here, so
@@ -304,7 +317,7 @@ def incremental_refresh_all(
     for name, batches in zip(specs, runs):
         if name.startswith("silver_"):
             record_rule_counts(spark, name, batches, namespace)
-    stored = {name: read_target(spark, spec, fmt) for name, spec in specs.items()}
+    stored = {name: name_target(spark, name, spec, namespace, fmt) for name, spec in specs.items()}
     s = {e: stored[f"silver_{e}"] for e in ENTITIES}
     t = as_of_literal(as_of)
     perf = None

@@ -70,3 +70,18 @@ def test_merging_a_second_folder_keeps_the_first(spark, odd, scratch_dir):
 def test_a_row_without_version_is_the_oldest(spark):
     rows = spark.createDataFrame([(1, None, "a"), (2, None, "b"), (2, 5, "c")], "id int, version int, value string")
     assert normalize(current_state.latest_versions(rows, "id", "version").collect()) == normalize([(1, None, "a"), (2, 5, "c")])
+
+
+def test_status_history_numbers_versions_and_drops_copies(spark):
+    rows = [(1, 0, 5, "shipped"), (1, 0, 2, "pending"), (1, 0, 2, "pending"), (1, 0, 9, "shipped"), (2, 0, 1, "pending")]
+    orders = spark.createDataFrame(rows, "order_id int, order_ts int, landed_ts int, order_status string")
+    got = current_state.status_history(orders).select("order_id", "version", "landed_ts", "order_status", "previous_status").collect()
+    assert normalize(got) == normalize([(1, 1, 2, "pending", None), (1, 2, 5, "shipped", "pending"), (1, 3, 9, "shipped", "shipped"), (2, 1, 1, "pending", None)])
+
+
+def test_current_daily_sales_count_each_order_once(spark, odd):
+    feed = spark.read.parquet(f"{odd}/shop_orders.parquet")
+    row = retail.orders_current_state_gold(spark, odd).agg(
+        F.sum("total_orders").alias("landed"), F.sum("current_total_orders").alias("current"), F.sum("added_orders").alias("added")).first()
+    assert row.landed == feed.count() and row.current == feed.select("order_id").distinct().count()
+    assert row.added == row.landed - row.current

@@ -8,6 +8,7 @@ from compare import normalize
 from pyspark.sql import functions as F
 
 from shopflow.plans import retail
+from shopflow.sources.feeds import read_feed
 from shopflow.streaming import incremental as INC
 
 
@@ -88,3 +89,19 @@ def test_run_before_anything_landed(spark, sf001, scratch_dir):
     feed.write.parquet(INC.landing_folder(scratch_dir, "customers"))
     run = INC.incremental_silver(spark, "customers", scratch_dir, namespace=ns)
     assert without_ingestion(run.target.collect()) == without_ingestion(batch.collect())
+
+
+def test_every_table_has_a_name_while_a_feed_is_missing(spark, odd, scratch_dir):
+    ns = "refresh_missing_feed"
+    for entity in ("customers", "products", "orders"):
+        read_feed(spark, odd, entity).write.parquet(INC.landing_folder(scratch_dir, entity))
+    counts = {r.table_name: r.row_count for r in INC.incremental_refresh_all(spark, scratch_dir, namespace=ns).collect()}
+    assert len(counts) == 12 and counts["silver_order_items"] == 0
+    items = read_feed(spark, odd, "order_items")
+    assert "effective_unit_price" in spark.table(f"{ns}.silver_order_items").columns
+    items.write.parquet(INC.landing_folder(scratch_dir, "order_items"))
+    counts = {r.table_name: r.row_count for r in INC.incremental_refresh_all(spark, scratch_dir, namespace=ns).collect()}
+    assert counts["silver_order_items"] == items.count()
+    for table, rows in counts.items():
+        assert spark.table(f"{ns}.{table}").count() == rows
+        assert spark.catalog.getTable(f"{ns}.{table}").description
