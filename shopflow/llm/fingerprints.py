@@ -46,50 +46,78 @@ def digests(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return row, _mix(digest + time.astype(np.uint64), 1)
 
 
-def _places(row: np.ndarray, digest: np.ndarray, cells: int) -> np.ndarray:
-    third = cells // 3
-    return np.concatenate([row * cells + i * third + (_mix(digest, cells + i + 2) % np.uint64(third)).astype(np.int64) for i in range(3)])
+def _places(row: np.ndarray, digest: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The three cells of each digest, one in each third of its row's table; ``sizes`` has the cells of each row."""
+    start, third = (np.cumsum(sizes) - sizes)[row], (sizes // 3)[row]
+    return np.stack([start + i * third + (_mix(digest, i + 2) % third.astype(np.uint64)).astype(np.int64) for i in range(3)])
 
 
-def _add(table: np.ndarray, row: np.ndarray, digest: np.ndarray, sign: np.ndarray | int, cells: int) -> None:
-    at = _places(row, digest, cells)
-    np.add.at(table["count"], at, np.tile(np.broadcast_to(sign, row.shape), 3).astype(np.int32))
-    np.bitwise_xor.at(table["digest"], at, np.tile(digest, 3))
-    np.bitwise_xor.at(table["check"], at, np.tile(_mix(digest, 0).astype(np.uint32), 3))
+def _add(table: np.ndarray, at: np.ndarray, digest: np.ndarray, sign: np.ndarray | np.uint64) -> None:
+    """Add digests to their cells, or take them out where ``sign`` is -1. Sums wrap around at 64 bits."""
+    for cells, value in zip(table, (np.ones_like(digest), digest, _mix(digest, 0))):
+        np.add.at(cells, at.ravel(), np.tile(value * sign, 3))
 
 
-def tables(rows: int, found: tuple[np.ndarray, np.ndarray], cells: int = CELLS) -> np.ndarray:
-    """One table of ``cells`` cells per row."""
-    table = np.zeros(rows * cells, _CELL)
-    _add(table, *found, 1, cells)
+def tables(sizes: np.ndarray, found: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Count, sum of digests and sum of their checks for every cell, one row's table after the other."""
+    table = np.zeros((3, sizes.sum()), np.uint64)
+    _add(table, _places(*found, sizes), found[1], np.uint64(1))
     return table
 
 
+def _peel(table: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Take out digests that are alone in a cell until none is left; returns how many, per row."""
+    owner, third = np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes // 3, sizes)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    recovered = np.zeros(len(sizes), dtype=np.int64)
+    while True:
+        single = np.flatnonzero(table[0] + np.uint64(1) <= 2)
+        single = single[table[0][single] != 0]
+        sign = table[0][single]
+        digest = table[1][single] * sign
+        pure = _mix(digest, 0) == table[2][single] * sign
+        single, sign, digest = single[pure], sign[pure], digest[pure]
+        if not len(single):
+            return recovered
+        alone = np.zeros(len(owner), dtype=bool)
+        alone[single] = True
+        at = _places(owner[single], digest, sizes)
+        # a digest that is alone in several cells is taken at the first of them
+        part = place[single] // third[single]
+        first = ~((alone[at[0]] & (part > 0)) | (alone[at[1]] & (part > 1)))
+        recovered += np.bincount(owner[single[first]], minlength=len(sizes))
+        _add(table, at[:, first], digest[first], np.uint64(0) - sign[first])
+
+
 def differences(rows: int, left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """How many passages of either side the other lacks, per row, by subtracting and peeling."""
-    differ, todo, cells = np.zeros(rows, dtype=np.int64), np.arange(rows), CELLS
+    """How many passages of either side the other lacks, per row, by subtracting and peeling.
+
+    Where the first table is too small, the next has room for all passages of
+    both sides; if peeling gets stuck there too, its size doubles.
+    """
+    total = sum(np.bincount(row, minlength=rows) for row, _ in (left, right))
+    differ, todo, sizes = np.zeros(rows, dtype=np.int64), np.arange(rows), np.full(rows, CELLS)
     while len(todo):
         at = np.full(rows, -1)
         at[todo] = np.arange(len(todo))
         sides = [(at[row[at[row] >= 0]], digest[at[row] >= 0]) for row, digest in (left, right)]
-        table, recovered = tables(len(todo), sides[0], cells), np.zeros(len(todo), dtype=np.int64)
-        _add(table, *sides[1], -1, cells)
-        while True:
-            pure = np.flatnonzero((np.abs(table["count"]) == 1) & (_mix(table["digest"], 0).astype(np.uint32) == table["check"]))
-            if not len(pure):
-                break
-            once = np.unique(np.stack([(pure // cells).astype(np.uint64), table["digest"][pure]]), axis=1, return_index=True)[1]
-            pure = pure[once]
-            row, digest, sign = pure // cells, table["digest"][pure].copy(), table["count"][pure].copy()
-            np.add.at(recovered, row, 1)
-            _add(table, row, digest, -sign, cells)
-        left_over = (table["count"] != 0) | (table["digest"] != 0)
-        solved = ~left_over.reshape(len(todo), cells).any(axis=1)
-        differ[todo[solved]] = recovered[solved]
-        todo, cells = todo[~solved], cells * 2
+        table = tables(sizes, sides[0]) - tables(sizes, sides[1])
+        recovered = _peel(table, sizes)
+        stuck = np.logical_or.reduceat((table != 0).any(axis=0), np.cumsum(sizes) - sizes)
+        differ[todo[~stuck]] = recovered[~stuck]
+        todo, sizes = todo[stuck], np.maximum(2 * sizes[stuck], 3 * (total[todo[stuck]] // 2 + 1))
     return differ
 
 
+def _stored_form(rows: int, found: tuple[np.ndarray, np.ndarray]) -> list[str]:
+    """The table of every row as text."""
+    cells = np.empty(rows * CELLS, _CELL)
+    for name, values in zip(_CELL.names, tables(np.full(rows, CELLS), found)):
+        cells[name] = values.astype(_CELL[name])
+    raw, width = cells.tobytes(), CELLS * _CELL.itemsize
+    return [base64.b64encode(raw[i * width : (i + 1) * width]).decode() for i in range(rows)]
+
+
 def compare_versions(versions: DataFrame, base: str, others: list[str], id_col: str = "doc_id") -> DataFrame:
     """Fingerprint several versions of each text and compare them with the first.
 
@@ -106,11 +134,7 @@ def compare_versions(versions: DataFrame, base: str, others: list[str], id_col:
         for part in slices(batches, base):
             rows, found = part.num_rows, [digests(part.column(c).to_pylist()) for c in columns]
             sizes = [np.bincount(row, minlength=rows) for row, _ in found]
-            prints = []
-            for f in found:
-                raw = tables(rows, f).tobytes()
-                width = len(raw) // rows
-                prints.append(pa.array([base64.b64encode(raw[i * width : (i + 1) * width]).decode() for i in range(rows)], pa.string()))
+            prints = [pa.array(_stored_form(rows, f), pa.string()) for f in found]
             near = []
             for f, size in zip(found[1:], sizes[1:]):
                 both = sizes[0] + size
