@@ -109,6 +109,12 @@ def violation_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.agg(*[r.violations() for r in rules])
 
 
+def failed_rules(rules: Sequence[Rule]) -> Column:
+    """Names of the rules that a row breaks, in alphabetical order; empty for a clean row."""
+    ordered = sorted(rules, key=lambda r: r.name)
+    return F.array_compact(F.array(*[F.when(~r.passes(), F.lit(r.name)) for r in ordered]))
+
+
 def rule_outcomes(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: table, rule, action, passed and failed row counts.
 

@@ -272,6 +272,25 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def quarantine_invalid_rows(spark: SparkSession, source_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Split every feed into ``clean_<feed>`` and ``quarantine_<feed>``, and list the quarantined rows.
+
+    A row that breaks any rule of its feed is quarantined, whatever the rule's
+    action, and keeps all its columns next to the names of the rules it broke.
+    """
+    raw, out = _raw(spark, source_dir), None
+    for entity in ENTITIES:
+        table = f"silver_{entity}"
+        checked = raw[entity].withColumn("failed_rules", quality.failed_rules(quality.RULES_BY_TABLE[table]))
+        store_table(checked.where(F.size("failed_rules") == 0).drop("failed_rules"), f"clean_{entity}", namespace,
+                    comment=f"Rows of {entity} that pass every quality rule")
+        broken = store_table(checked.where(F.size("failed_rules") > 0), f"quarantine_{entity}", namespace,
+                             comment=f"Rows of {entity} that break quality rules, with the rules' names")
+        part = broken.select(F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("id"), "failed_rules")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def expect_fail_orders(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF,
                        namespace: str = NAMESPACE, target: str = "silver_orders_enforced") -> DataFrame:
     """Silver orders with the seven order rules enforced as fatal.
@@ -421,6 +440,39 @@ def refresh_all(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, na
     return _counts(spark, namespace)
 
 
+#: Each dashboard report with the mart it reads.
+REPORTS = {
+    "report_segment_summary": ("gold_customer_lifetime_value", reports.report_segment_summary),
+    "report_daily_trend": ("gold_daily_sales_summary", reports.report_daily_trend),
+    "report_recent_days": ("gold_daily_sales_summary", reports.report_recent_days),
+    "report_top_products": ("gold_product_performance", reports.report_top_products),
+    "report_category_ranking": ("gold_category_performance", reports.report_category_ranking),
+    "report_customer_preview": ("gold_customer_lifetime_value", reports.preview_table),
+}
+
+
+def store_reports(spark: SparkSession, namespace: str = NAMESPACE) -> DataFrame:
+    """Store the six dashboard reports, made from the namespace's stored marts alone.
+
+    Returns one row per report: ``report_name``, ``source_table``, ``row_count``.
+    """
+    use_utc(spark)
+    out = None
+    for name, (source, make) in REPORTS.items():
+        stored = store_table(make(read_layer(spark, source, namespace)), name, namespace, quality="gold",
+                             comment=f"Dashboard report over {source}")
+        part = stored.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("report_name"), F.lit(source).alias("source_table"), "row_count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def publish_reports(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, namespace: str = NAMESPACE) -> DataFrame:
+    """Rebuild the twelve tables, then store the dashboard reports over the new marts."""
+    refresh_all(spark, source_dir, as_of, namespace)
+    return store_reports(spark, namespace)
+
+
 def publish_tables(spark: SparkSession, source_dir: str, schema: str = "retail", environment: str = "dev",
                    as_of=REPORTING_CUTOFF) -> DataFrame:
     """Rebuild the twelve tables into ``<schema>_<environment>`` and list them

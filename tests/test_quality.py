@@ -102,3 +102,16 @@ def test_apply_rules_runs_every_action(spark):
     with pytest.raises(quality.QualityRuleViolation) as err:
         quality.apply_rules(df, [quality.Rule("has_key", "k IS NOT NULL", quality.FAIL)], "t")
     assert err.value.counts == {"has_key": 1}
+
+
+def test_quarantine_splits_every_feed(spark, odd):
+    found = retail.quarantine_invalid_rows(spark, odd, namespace="quarantine_case")
+    named = {(r.table_name, r.rule_name): r["count"] for r in found.selectExpr("table_name", "explode(failed_rules) AS rule_name").groupBy("table_name", "rule_name").count().collect()}
+    report = retail.quality_report(spark, odd).collect()
+    assert {(r.table_name, r.rule_name): r.failed for r in report if r.failed} == named
+    assert found.where("size(failed_rules) = 0 OR failed_rules <> array_sort(failed_rules)").isEmpty()
+    for entity, feed in (("customers", "customers"), ("products", "products"), ("orders", "shop_orders"), ("order_items", "order_items")):
+        clean, broken = spark.table(f"quarantine_case.clean_{entity}"), spark.table(f"quarantine_case.quarantine_{entity}")
+        both = clean.unionByName(broken.drop("failed_rules"))
+        raw = spark.read.parquet(f"{odd}/{feed}.parquet").select(both.columns)
+        assert both.exceptAll(raw).isEmpty() and raw.exceptAll(both).isEmpty()
