@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -59,12 +60,24 @@ def test_repeated_lines(spark):
     line = "the quick brown fox jumps over the lazy dog while nobody is looking at the garden"
     rows = [(1, f"{line}\n---\nsomething else entirely"), (2, f"intro\n{line.upper()}!\n---"), (3, line.replace("lazy", "lazi")), (4, None), (5, ""), (None, line)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {tuple(r) for r in repeated_lines(docs).collect()} >= {(2, 1)}
+    assert {tuple(r) for r in repeated_lines(docs).collect()} == {(2, 1), (3, 0)}
     kept = {r.doc_id: r.text for r in remove_lines(docs).collect()}
-    assert kept[1] == rows[0][1] and kept[2] == "intro\n---" and kept[4] is None and kept[5] == "" and kept[None] == line
+    assert kept[1] == rows[0][1] and kept[2] == "intro\n---" and kept[3] == "" and kept[4] is None and kept[5] == "" and kept[None] == line
     assert repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_with_changed_letters_repeat(spark):
+    # made-up lines of random letters; in each copy, every 20th letter is changed, or one in short lines
+    draw = random.Random(3)
+    rows = []
+    for size in (10, 15, 19, 20, 30, 45, 60, 89, 90, 150, 180, 400) * 3:
+        line = "".join(draw.choice("abcdefgh ") for _ in range(size - 2)).replace("  ", " a").strip().ljust(size, "i")
+        copy = "".join("z" if i % 20 == min(9, size // 2) else c for i, c in enumerate(line))
+        rows += [(len(rows), line), (len(rows) + 1, copy)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in repeated_lines(docs).collect()) == [(i, 0) for i in range(1, len(rows), 2)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
