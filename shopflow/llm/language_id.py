@@ -1,7 +1,8 @@
 """Language identification with n-gram filters that answer for all languages at once.
 
 Every slot of a Bloom filter holds one bit per language, so ANDing the slots
-of an n-gram gives the set of languages that contain it. Per language, the
+of an n-gram gives the set of languages that contain it. Beyond 64 languages,
+each slot has several masks. Per language, the
 share of a text's n-grams found, less what the filter finds by chance, is its
 score.
 """
@@ -52,16 +53,17 @@ class LanguageFilter:
 
     def __init__(self, languages: list[str], members: list[tuple[int, int]], slot_bits: int = 20):
         """``members``: (index of the language, n-gram hash as a signed integer)."""
-        if len(languages) > 64:
-            raise ValueError("at most 64 languages fit into one bit mask")
         self.languages, self.slot_bits = languages, slot_bits
-        self.slots = np.zeros(1 << slot_bits, np.min_scalar_type((1 << max(1, len(languages))) - 1))
+        masks = max(1, -(-len(languages) // 64))
+        self.slots = np.zeros((masks, 1 << slot_bits), np.min_scalar_type((1 << min(64, max(1, len(languages)))) - 1))
         kind = self.slots.dtype.type
-        for language in range(len(languages)):
-            hashes = np.array([gram for at, gram in members if at == language], dtype=np.int64).view(np.uint64)
-            for at in self._positions(hashes):
-                self.slots[at] |= kind(1 << language)
-        filled = [np.mean(self.slots >> kind(i) & kind(1)) for i in range(len(languages))]
+        grams_of: dict[int, list[int]] = {}
+        for language, gram in members:
+            grams_of.setdefault(language, []).append(gram)
+        for language, found in grams_of.items():
+            for at in self._positions(np.array(found, dtype=np.int64).view(np.uint64)):
+                self.slots[language // 64, at] |= kind(1 << language % 64)
+        filled = [np.mean(self.slots[i // 64] >> kind(i % 64) & kind(1)) for i in range(len(languages))]
         self.by_chance = np.square(filled)
 
     def _positions(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,11 +74,12 @@ class LanguageFilter:
         """Best language and its score (0 to 1) per text; ties go to the first language."""
         hashes, counts = grams(texts)
         first, second = self._positions(hashes)
-        found = self.slots[first] & self.slots[second]
         ends = np.cumsum(counts)
         shares = np.zeros((len(texts), max(1, len(self.languages))))
         for i, chance in enumerate(self.by_chance):
-            hits = np.concatenate([[0], np.cumsum(found >> found.dtype.type(i) & found.dtype.type(1), dtype=np.int64)])
+            if i % 64 == 0:
+                found = self.slots[i // 64, first] & self.slots[i // 64, second]
+            hits = np.concatenate([[0], np.cumsum(found >> found.dtype.type(i % 64) & found.dtype.type(1), dtype=np.int64)])
             share = (hits[ends] - hits[ends - counts]) / np.maximum(counts, 1)
             shares[:, i] = (share - chance) / max(1 - chance, 1e-9)
         best = shares.argmax(axis=1)
@@ -98,11 +101,9 @@ def train(docs: DataFrame, per_language: int = 1500, least_share: float = 2e-5)
     languages = sorted(sizes)
     if not languages:
         return LanguageFilter([], [])
-    number, rate = F.lit(None).cast("int"), F.lit(0.0)
-    for i, language in enumerate(languages):
-        number = F.when(F.col("lang") == language, i).otherwise(number)
-        rate = F.when(F.col("lang") == language, per_language / sizes[language]).otherwise(rate)
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < rate * (1 << 20)).select(number.alias("language"), "text")
+    rates = [(language, i, per_language / sizes[language]) for i, language in enumerate(languages)]
+    numbered = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(rates, "lang string, language int, rate double")), "lang")
+    sample = numbered.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("rate") * (1 << 20)).select("language", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

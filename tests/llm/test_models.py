@@ -76,3 +76,11 @@ def test_language_and_toxicity_on_held_out_rows(spark, data_root):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "123 !")], "doc_id long, text string")
     model = language_id.LanguageFilter(["en"], [])
     assert {r.lang_pred for r in language_id.predict(odd, model).collect()} == {"und"}
+
+
+def test_more_languages_than_bits_in_a_mask(spark):
+    # made-up languages, each with letters of its own
+    rows = [(i, " ".join(chr(0x4E00 + 10 * i + j % 7) * 3 for j in range(30)), f"l{i:03}") for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.predict(docs, language_id.train(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: lang for i, _, lang in rows}
