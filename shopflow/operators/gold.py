@@ -40,9 +40,9 @@ def left_join_keyed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 # ---------------------------------------------------------------- customers
 
 
-def customer_order_metrics(orders: DataFrame) -> DataFrame:
-    """Nine order measures per non-null ``customer_id``, over every order row."""
-    metrics = (
+def customer_order_sums(orders: DataFrame) -> DataFrame:
+    """Counts, sums and first and last order time per non-null ``customer_id``, over every order row."""
+    return (
         orders.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
@@ -54,7 +54,11 @@ def customer_order_metrics(orders: DataFrame) -> DataFrame:
             F.count_if(F.col("order_status") == "cancelled").alias("cancelled_orders"),
         )
     )
-    return metrics.select(
+
+
+def customer_measures(sums: DataFrame) -> DataFrame:
+    """The nine order measures from :func:`customer_order_sums`."""
+    return sums.select(
         "customer_id",
         "total_orders",
         "lifetime_value",
@@ -68,6 +72,11 @@ def customer_order_metrics(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_order_metrics(orders: DataFrame) -> DataFrame:
+    """Nine order measures per non-null ``customer_id``, over every order row."""
+    return customer_measures(customer_order_sums(orders))
+
+
 def gold_customer_lifetime_value(customers: DataFrame, orders: DataFrame, as_of: Column) -> DataFrame:
     """Every silver customer row with its order measures and segment.
 
@@ -107,8 +116,8 @@ def completed_order_multiplicity(orders: DataFrame) -> DataFrame:
     return completed_orders(orders).groupBy("order_id", "order_status").agg(F.count(F.lit(1)).alias("k")).drop("order_status")
 
 
-def product_sales_metrics(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Six sales measures per ``product_id`` over completed orders.
+def product_sales_sums(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Units, revenue, lines and discounts per ``product_id`` over completed orders.
 
     Equal to aggregating :func:`completed_order_lines`, but each item is
     joined once to its order's multiplicity ``k`` and weighted by it, so a
@@ -116,12 +125,16 @@ def product_sales_metrics(items: DataFrame, orders: DataFrame) -> DataFrame:
     """
     weighted = items.join(completed_order_multiplicity(orders), "order_id", "inner")
     k = F.col("k")
-    sums = weighted.groupBy("product_id").agg(
+    return weighted.groupBy("product_id").agg(
         F.sum(F.col("quantity") * k).alias("total_units_sold"),
         F.sum(F.col("final_amount") * k).cast("decimal(20,2)").alias("total_revenue"),
         F.sum(F.when(F.col("order_item_id").isNotNull(), k)).alias("total_transactions"),
         F.sum(F.col("discount_amount") * k).cast("decimal(20,2)").alias("total_discounts_given"),
     )
+
+
+def product_measures(sums: DataFrame) -> DataFrame:
+    """The six sales measures from :func:`product_sales_sums`."""
     return sums.select(
         "product_id",
         F.col("total_units_sold").cast("bigint").alias("total_units_sold"),
@@ -137,6 +150,11 @@ def product_sales_metrics(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def product_sales_metrics(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Six sales measures per ``product_id`` over completed orders."""
+    return product_measures(product_sales_sums(items, orders))
+
+
 def gold_product_performance(
     products: DataFrame, items: DataFrame, orders: DataFrame, as_of: Column
 ) -> DataFrame:
@@ -224,9 +242,9 @@ def customer_cohort_activity(orders: DataFrame) -> DataFrame:
 DAY_KEYS = ("order_date", "order_year", "order_month", "order_quarter")
 
 
-def gold_daily_sales_summary(orders: DataFrame, as_of: Column) -> DataFrame:
-    """Ten measures per order day, ascending by date (NULL date first)."""
-    daily = orders.groupBy(*DAY_KEYS).agg(
+def order_day_sums(orders: DataFrame, *more: Column) -> DataFrame:
+    """Counts by status and sums of money per order day, which add up over parts of the orders, and ``more``."""
+    return orders.groupBy(*DAY_KEYS).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(F.col("order_status") == "delivered").alias("delivered_orders"),
         F.count_if(F.col("order_status") == "cancelled").alias("cancelled_orders"),
@@ -234,9 +252,18 @@ def gold_daily_sales_summary(orders: DataFrame, as_of: Column) -> DataFrame:
         F.sum("subtotal").alias("total_subtotal"),
         F.sum("tax_amount").alias("total_tax"),
         F.sum("shipping_cost").alias("total_shipping"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        *more,
     )
-    return daily.select(
+
+
+def gold_daily_sales_summary(orders: DataFrame, as_of: Column) -> DataFrame:
+    """Ten measures per order day, ascending by date (NULL date first)."""
+    return daily_measures(order_day_sums(orders, F.count_distinct("customer_id").alias("unique_customers")), as_of)
+
+
+def daily_measures(sums: DataFrame, as_of: Column) -> DataFrame:
+    """The daily mart from the sums and distinct buyers of each day."""
+    return sums.select(
         *DAY_KEYS,
         "total_orders",
         "delivered_orders",
