@@ -91,6 +91,14 @@ class Draws:
         secs = F.lit(b) + self.index(column, n, label, key) * F.lit(step_seconds)
         return F.timestamp_seconds(secs)
 
+    def timestamp_after(self, column: str, begin: Column, end: str, step_seconds: int,
+                        label: str = "", key: Column | None = None) -> Column:
+        """Uniform UTC timestamp on a grid of ``step_seconds`` from each row's ``begin`` to ``end``, both included."""
+        start = F.unix_seconds(begin)
+        steps = F.floor((F.lit(_epoch(end)) - start) / step_seconds) + 1
+        step = F.least(F.floor(self.uniform(column, label, key) * steps), steps - 1)
+        return F.timestamp_seconds(start + step * step_seconds)
+
     def null_mask(self, column: str, fraction: float, value: Column, key: Column | None = None) -> Column:
         """``value``, or NULL for about ``fraction`` of rows (its own draw)."""
         return F.when(self.uniform(column, "null-mask", key) >= F.lit(fraction), value)

@@ -115,8 +115,8 @@ def failed_rules(rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*[F.when(~r.passes(), F.lit(r.name)) for r in ordered]))
 
 
-def rule_outcomes(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: table, rule, action, passed and failed row counts.
+def rule_outcomes(df: DataFrame, table_name: str, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    """One row per rule (and value of the ``by`` columns): table, rule, action, passed and failed row counts.
 
     A single aggregate computes every count; ``stack`` then turns the one
     wide row into a row per rule.
@@ -124,14 +124,15 @@ def rule_outcomes(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> Data
     aggs = [F.count(F.lit(1)).alias("__rows")] + [
         F.count_if(~r.passes()).alias(f"__f{i}") for i, r in enumerate(rules)
     ]
-    wide = df.agg(*aggs)
+    wide = df.groupBy(*by).agg(*aggs)
     pairs = ", ".join(
         f"'{r.name}', '{r.action}', __f{i}" for i, r in enumerate(rules)
     )
     long = wide.selectExpr(
-        "__rows", f"stack({len(rules)}, {pairs}) AS (rule_name, action, failed)"
+        *by, "__rows", f"stack({len(rules)}, {pairs}) AS (rule_name, action, failed)"
     )
     return long.select(
+        *by,
         F.lit(table_name).alias("table_name"),
         "rule_name",
         "action",

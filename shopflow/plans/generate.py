@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.session import use_utc
+from shopflow.operators import integrity
+from shopflow.plans.layers import read_layer
+from shopflow.plans.retail import refresh_all
+from shopflow.session import REPORTING_CUTOFF, use_utc
 from shopflow.sources import synthetic as S
-from shopflow.sources.feeds import read_feed
+from shopflow.sources.feeds import ENTITY_LAYOUT, read_feed
 from shopflow.sources.sinks import warehouse_root, write_overwrite
 
 _KEYS = {
@@ -83,9 +86,12 @@ def generate_order_items(spark: SparkSession, source_dir: str, num_order_items:
 
 def generate_retail_dataset(spark: SparkSession, source_dir: str, base_path: str | None = None,
                             sizes: dict[str, int] | None = None, seed: int = S.DEFAULT_SEED,
-                            fmt: str = "parquet") -> DataFrame:
+                            fmt: str = "parquet", keep_all_orders: bool = False) -> DataFrame:
     """Generate all four tables with shared key ranges under ``base_path``.
 
+    With ``keep_all_orders``, no order is removed for its ship time, and every
+    foreign key has its parent.
+
     Each table replaces ``<base_path>/<entity>``. Returns one row per table:
     ``table_name``, ``row_count``, ``min_key`` and ``max_key`` of what was
     written. ``base_path`` defaults to ``<warehouse>/synthetic_retail``.
@@ -100,7 +106,7 @@ def generate_retail_dataset(spark: SparkSession, source_dir: str, base_path: str
     frames = {
         "customers": S.generate_customers(spark, n["customers"], None, seed),
         "products": S.generate_products(spark, n["products"], None, seed),
-        "orders": S.generate_orders(spark, n["orders"], n["customers"], None, seed),
+        "orders": S.generate_orders(spark, n["orders"], n["customers"], None, seed, keep_all_orders),
         "order_items": S.generate_order_items(spark, n["order_items"], n["orders"], n["products"], None, seed),
     }
     out = None
@@ -115,3 +121,21 @@ def generate_retail_dataset(spark: SparkSession, source_dir: str, base_path: str
         ).select(F.lit(entity).alias("table_name"), "row_count", "min_key", "max_key")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def refresh_generated_dataset(spark: SparkSession, source_dir: str, base_path: str | None = None, sizes: dict[str, int] | None = None,
+                              seed: int = S.DEFAULT_SEED, as_of=REPORTING_CUTOFF, namespace: str = "retail_synthetic",
+                              fmt: str = "parquet") -> DataFrame:
+    """Generate a linked dataset and rebuild all twelve tables from it, both stored in ``fmt``.
+
+    Every foreign key has its parent. Returns one row per table:
+    ``table_name``, ``layer``, ``row_count`` and, for the tables that hold
+    foreign keys, ``orphan_rows``: rows with a key that no stored parent has.
+    """
+    base = (base_path or f"{warehouse_root(spark)}/synthetic_retail_linked").rstrip("/")
+    generate_retail_dataset(spark, source_dir, base, sizes, seed, fmt, keep_all_orders=True)
+    tables = refresh_all(spark, base, as_of, namespace, fmt, ENTITY_LAYOUT, table_fmt=fmt)
+    links = integrity.referential_integrity({e: read_layer(spark, f"bronze_{e}", namespace) for e in _KEYS})
+    child = F.when(F.col("relation").startswith("shop_orders."), "bronze_orders").otherwise("bronze_order_items")
+    orphans = links.groupBy(child.alias("table_name")).agg(F.sum("orphan_rows").alias("orphan_rows"))
+    return tables.join(orphans, "table_name", "left").select("table_name", "layer", "row_count", "orphan_rows")

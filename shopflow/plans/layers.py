@@ -9,10 +9,11 @@ properties (``rule.<name>.failed``).
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import gold, quality, silver
 from shopflow.operators.layout import TABLE_LAYOUTS, bound_columns
-from shopflow.sources.sinks import set_table_properties, store_table
+from shopflow.sources.sinks import set_table_properties, store_table, table_properties
 
 NAMESPACE = "retail"
 
@@ -64,6 +65,7 @@ def store_layer_table(
     files: int | None = None,
     bounds: dict[str, list[float]] | None = None,
     gather_bounds: tuple[Observation, tuple[str, ...]] | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Store one of the twelve tables and return it read back.
 
@@ -98,6 +100,7 @@ def store_layer_table(
         reuse_input=layer_of(table) == "gold",
         finish=finish if (rules or gather_bounds is not None) else None,
         bounds=bounds,
+        fmt=fmt,
     )
     if obs is not None:
         counts = obs.get
@@ -141,3 +144,36 @@ def build_gold(table: str, s: dict[str, DataFrame], as_of: Column, product_perfo
 def read_layer(spark: SparkSession, table: str, namespace: str = NAMESPACE) -> DataFrame:
     """A stored table of the namespace."""
     return spark.table(f"{namespace}.{table}")
+
+
+def count_tables(spark: SparkSession, namespace: str = NAMESPACE, extra=None) -> DataFrame:
+    """Stored rows of each of the twelve tables, beside its layer or the columns that ``extra`` gives for its name."""
+    out = None
+    for t in TABLES:
+        cols = extra(t) if extra else [F.lit(t).alias("table_name"), F.lit(layer_of(t)).alias("layer")]
+        part = read_layer(spark, t, namespace).agg(F.count(F.lit(1)).alias("row_count")).select(*cols, "row_count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def list_published(spark: SparkSession, namespace: str) -> DataFrame:
+    """The twelve tables of a namespace with their ``quality`` property, comment and row count."""
+    meta = {t: table_properties(spark, f"{namespace}.{t}") for t in TABLES}
+    comments = {t: spark.catalog.getTable(f"{namespace}.{t}").description for t in TABLES}
+
+    def describe(t):
+        return [
+            F.lit(namespace).alias("namespace"),
+            F.lit(t).alias("table_name"),
+            F.lit(meta[t].get("quality")).alias("quality"),
+            F.lit(comments[t]).cast("string").alias("comment"),
+        ]
+
+    return count_tables(spark, namespace, describe)
+
+
+def environment_namespace(schema: str, environment: str) -> str:
+    """``<schema>_<environment>``, for the environments dev and prod."""
+    if environment not in ("dev", "prod"):
+        raise ValueError(f"unknown environment {environment!r}; expected 'dev' or 'prod'")
+    return f"{schema}_{environment}"

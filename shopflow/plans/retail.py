@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import as_of_literal
-from shopflow.operators import current_state, gold, integrity, quality, reports, silver
+from shopflow.operators import activity, audit, baskets, current_state, gold, integrity, quality, reports, silver
 from shopflow.operators.layout import TABLE_LAYOUTS, bounds_from
 from shopflow.plans.layers import (
     COMMENTS,
@@ -27,7 +27,9 @@ from shopflow.plans.layers import (
     TABLES,
     build_gold,
     build_silver,
-    layer_of,
+    count_tables,
+    environment_namespace,
+    list_published,
     read_layer,
     silver_frames,
     store_layer_table,
@@ -165,42 +167,46 @@ def daily_unique_customers(spark: SparkSession, source_dir: str, as_of=REPORTING
 
 
 # ---------------------------------------------------------------- reports
+#
+# ``stored`` names a namespace whose stored mart a report reads instead of the feeds.
 
 
-def _mart(spark, source_dir, table, as_of):
-    s = _silver(spark, source_dir, as_of)
-    return build_gold(table, s, as_of_literal(as_of))
+def _mart(spark, source_dir, table, as_of, stored=None):
+    """The mart as stored in the namespace ``stored``, or made from the feeds."""
+    if stored:
+        return read_layer(use_utc(spark), table, stored)
+    return build_gold(table, _silver(spark, source_dir, as_of), as_of_literal(as_of))
 
 
-def report_segment_summary(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF) -> DataFrame:
+def report_segment_summary(spark: SparkSession, source_dir: str | None = None, as_of=REPORTING_CUTOFF, stored: str | None = None) -> DataFrame:
     """Customers, mean lifetime value and mean order count per value segment, highest value first."""
-    return reports.report_segment_summary(_mart(spark, source_dir, "gold_customer_lifetime_value", as_of))
+    return reports.report_segment_summary(_mart(spark, source_dir, "gold_customer_lifetime_value", as_of, stored))
 
 
-def report_daily_trend(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, n: int = 30) -> DataFrame:
+def report_daily_trend(spark: SparkSession, source_dir: str | None = None, as_of=REPORTING_CUTOFF, n: int = 30, stored: str | None = None) -> DataFrame:
     """Orders, revenue, average order value and distinct buyers of the ``n`` latest order days."""
-    return reports.report_daily_trend(_mart(spark, source_dir, "gold_daily_sales_summary", as_of), n)
+    return reports.report_daily_trend(_mart(spark, source_dir, "gold_daily_sales_summary", as_of, stored), n)
 
 
-def report_recent_days(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, n: int = 30) -> DataFrame:
+def report_recent_days(spark: SparkSession, source_dir: str | None = None, as_of=REPORTING_CUTOFF, n: int = 30, stored: str | None = None) -> DataFrame:
     """Every daily-mart column for the ``n`` latest order days, newest first."""
-    return reports.report_recent_days(_mart(spark, source_dir, "gold_daily_sales_summary", as_of), n)
+    return reports.report_recent_days(_mart(spark, source_dir, "gold_daily_sales_summary", as_of, stored), n)
 
 
-def report_top_products(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, n: int = 20) -> DataFrame:
+def report_top_products(spark: SparkSession, source_dir: str | None = None, as_of=REPORTING_CUTOFF, n: int = 20, stored: str | None = None) -> DataFrame:
     """The ``n`` active products with the highest completed-order revenue, ties by product_id."""
-    return reports.report_top_products(_mart(spark, source_dir, "gold_product_performance", as_of), n)
+    return reports.report_top_products(_mart(spark, source_dir, "gold_product_performance", as_of, stored), n)
 
 
-def report_category_ranking(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF) -> DataFrame:
+def report_category_ranking(spark: SparkSession, source_dir: str | None = None, as_of=REPORTING_CUTOFF, stored: str | None = None) -> DataFrame:
     """Categories by revenue, descending, with units sold and stock availability."""
-    return reports.report_category_ranking(_mart(spark, source_dir, "gold_category_performance", as_of))
+    return reports.report_category_ranking(_mart(spark, source_dir, "gold_category_performance", as_of, stored))
 
 
-def report_customer_preview(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, n: int = 10,
-                            order_by=None) -> DataFrame:
+def report_customer_preview(spark: SparkSession, source_dir: str | None = None, as_of=REPORTING_CUTOFF, n: int = 10,
+                            order_by=None, stored: str | None = None) -> DataFrame:
     """Ten rows of the lifetime value mart; the first ten under ``order_by`` when given."""
-    clv = _mart(spark, source_dir, "gold_customer_lifetime_value", as_of)
+    clv = _mart(spark, source_dir, "gold_customer_lifetime_value", as_of, stored)
     return reports.preview_table(clv, n, order_by, tie_breaker="id")
 
 
@@ -213,24 +219,37 @@ def custom_metric_payment_month(spark: SparkSession, source_dir: str, as_of=REPO
                        comment="Per payment method and order month: orders and revenue")
 
 
-def custom_metric_country_segment(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF) -> DataFrame:
+def custom_metric_country_segment(spark: SparkSession, source_dir: str | None = None, as_of=REPORTING_CUTOFF, stored: str | None = None) -> DataFrame:
     """Customers and lifetime value per country and value segment."""
-    return reports.country_segment_metric(_mart(spark, source_dir, "gold_customer_lifetime_value", as_of))
+    return reports.country_segment_metric(_mart(spark, source_dir, "gold_customer_lifetime_value", as_of, stored))
 
 
-def reconcile_daily_revenue(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF) -> DataFrame:
-    """Daily-mart order and revenue totals next to the silver orders they come from."""
-    s = _silver(spark, source_dir, as_of, ("orders",))
-    daily = gold.gold_daily_sales_summary(s["orders"], as_of_literal(as_of))
-    return reports.reconcile_daily_revenue(daily, s["orders"])
+def reconcile_daily_revenue(spark: SparkSession, source_dir: str | None = None, as_of=REPORTING_CUTOFF, stored: str | None = None) -> DataFrame:
+    """Daily-mart order and revenue totals next to the silver orders they come from; both as stored in ``stored`` if given."""
+    orders = read_layer(use_utc(spark), "silver_orders", stored) if stored else _silver(spark, source_dir, as_of, ("orders",))["orders"]
+    daily = read_layer(spark, "gold_daily_sales_summary", stored) if stored else gold.gold_daily_sales_summary(orders, as_of_literal(as_of))
+    return reports.reconcile_daily_revenue(daily, orders)
 
 
-def reconcile_category_revenue(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF) -> DataFrame:
-    """Category revenue, units and product counts next to the product mart's totals."""
-    s = _silver(spark, source_dir, as_of)
-    t = as_of_literal(as_of)
-    perf = gold.gold_product_performance(s["products"], s["order_items"], s["orders"], t)
-    return reports.reconcile_category_revenue(gold.gold_category_performance(perf, t), perf)
+def reconcile_category_revenue(spark: SparkSession, source_dir: str | None = None, as_of=REPORTING_CUTOFF, stored: str | None = None) -> DataFrame:
+    """Category revenue, units and product counts next to the product mart's totals; both marts as stored in ``stored`` if given."""
+    products = _mart(spark, source_dir, "gold_product_performance", as_of, stored)
+    categories = read_layer(spark, "gold_category_performance", stored) if stored else gold.gold_category_performance(products, as_of_literal(as_of))
+    return reports.reconcile_category_revenue(categories, products)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, n: int = 10) -> DataFrame:
+    """Per active product, the ``n`` other products that share the most completed orders with it."""
+    s = _silver(spark, source_dir, as_of, ("products", "orders", "order_items"))
+    found = baskets.order_products(s["products"], s["order_items"], s["orders"])
+    return baskets.top_companions(found, n)
+
+
+def active_customers(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, namespace: str = NAMESPACE) -> DataFrame:
+    """Store ``gold_daily_buyers`` and count distinct buyers per day, week, 30 days, month and year so far from it."""
+    buyers = activity.daily_buyers(_silver(spark, source_dir, as_of, ("orders",))["orders"])
+    stored = store_table(buyers, "gold_daily_buyers", namespace, quality="gold", comment="Distinct buyers of each order day", layout=("order_date",))
+    return activity.active_customers(stored)
 
 
 # ---------------------------------------------------------------- quality
@@ -397,21 +416,12 @@ def order_items_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- refresh
 
 
-def _counts(spark: SparkSession, namespace: str, extra=None) -> DataFrame:
-    out = None
-    for t in TABLES:
-        cols = [F.lit(t).alias("table_name"), F.lit(layer_of(t)).alias("layer")]
-        if extra:
-            cols = extra(t) + cols[1:]
-        part = read_layer(spark, t, namespace).agg(F.count(F.lit(1)).alias("row_count")).select(*cols, "row_count")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def refresh_all(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, namespace: str = NAMESPACE,
-                fmt: str = "parquet", layout: str = LANDING_LAYOUT) -> DataFrame:
+                fmt: str = "parquet", layout: str = LANDING_LAYOUT, table_fmt: str = "parquet") -> DataFrame:
     """Rebuild all twelve tables in order; each layer reads the stored one before it.
 
+    Feeds are read as ``fmt`` from ``layout``; tables are stored as ``table_fmt``.
+
     Returns one row per table: ``table_name``, ``layer``, ``row_count``. One
     ``as_of`` stamps every table, so a rerun gives identical rows.
     """
@@ -423,21 +433,54 @@ def refresh_all(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, na
         # the bronze write, which reads those columns anyway.
         later = TABLE_LAYOUTS[f"silver_{entity}"]
         gather = (Observation(), later) if len(later) > 1 else None
-        store_layer_table(raw[entity], f"bronze_{entity}", namespace, gather_bounds=gather)
+        store_layer_table(raw[entity], f"bronze_{entity}", namespace, gather_bounds=gather, fmt=table_fmt)
         if gather is not None:
             bounds[entity] = bounds_from(gather[0].get, later)
     s = {}
     for entity in ENTITIES:
         bronze = read_layer(spark, f"bronze_{entity}", namespace)
         df, rules = build_silver(entity, bronze, t)
-        s[entity] = store_layer_table(df, f"silver_{entity}", namespace, rules=rules, bounds=bounds.get(entity))
+        s[entity] = store_layer_table(df, f"silver_{entity}", namespace, rules=rules, bounds=bounds.get(entity), fmt=table_fmt)
     perf = None
     for table in TABLES[8:]:
         mart = build_gold(table, s, t, product_performance=perf)
-        stored = store_layer_table(mart, table, namespace)
+        stored = store_layer_table(mart, table, namespace, fmt=table_fmt)
         if table == "gold_product_performance":
             perf = stored
-    return _counts(spark, namespace)
+    return count_tables(spark, namespace)
+
+
+def audit_tables(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, namespace: str = NAMESPACE,
+                 fmt: str = "parquet", layout: str = LANDING_LAYOUT) -> DataFrame:
+    """Compare each stored table row by row with what the layer before it gives for ``as_of``.
+
+    Bronze is compared with the feeds, silver with stored bronze, and gold
+    with the stored tables it is built from; a missing table counts as empty.
+    Returns one row per table with its missing and unexpected rows; nothing is
+    changed.
+    """
+    raw, t = _raw(spark, source_dir, fmt, layout), as_of_literal(as_of)
+    silver_like, out = silver_frames(raw, t), None
+
+    def found(table: str, like: DataFrame) -> DataFrame:
+        return read_layer(spark, table, namespace) if spark.catalog.tableExists(f"{namespace}.{table}") else like.where("false")
+
+    bronze = {e: found(f"bronze_{e}", raw[e]) for e in ENTITIES}
+    stored = {e: found(f"silver_{e}", silver_like[e]) for e in ENTITIES}
+    expected = {f"bronze_{e}": raw[e] for e in ENTITIES} | {f"silver_{e}": df for e, df in silver_frames(bronze, t).items()}
+    for table in TABLES[8:]:
+        products = found("gold_product_performance", expected["gold_product_performance"]) if table == "gold_category_performance" else None
+        expected[table] = build_gold(table, stored, t, products)
+    for table in TABLES:
+        part = audit.compare_rows(found(table, expected[table]), expected[table]).select(F.lit(table).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def audit_stored_tables(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, namespace: str = "retail_audited") -> DataFrame:
+    """Rebuild the twelve tables and audit what was stored."""
+    refresh_all(spark, source_dir, as_of, namespace)
+    return audit_tables(spark, source_dir, as_of, namespace)
 
 
 #: Each dashboard report with the mart it reads.
@@ -477,24 +520,9 @@ def publish_tables(spark: SparkSession, source_dir: str, schema: str = "retail",
                    as_of=REPORTING_CUTOFF) -> DataFrame:
     """Rebuild the twelve tables into ``<schema>_<environment>`` and list them
     with their ``quality`` property, comment and row count."""
-    if environment not in ("dev", "prod"):
-        raise ValueError(f"unknown environment {environment!r}; expected 'dev' or 'prod'")
-    namespace = f"{schema}_{environment}"
+    namespace = environment_namespace(schema, environment)
     refresh_all(spark, source_dir, as_of, namespace)
-    meta = {t: table_properties(spark, f"{namespace}.{t}") for t in TABLES}
-    comments = {t: spark.catalog.getTable(f"{namespace}.{t}").description for t in TABLES}
-
-    def describe(t):
-        return [
-            F.lit(namespace).alias("namespace"),
-            F.lit(t).alias("table_name"),
-            F.lit(meta[t].get("quality")).alias("quality"),
-            F.lit(comments[t]).cast("string").alias("comment"),
-        ]
-
-    return _counts(spark, namespace, extra=describe).select(
-        "namespace", "table_name", "quality", "comment", "row_count"
-    )
+    return list_published(spark, namespace)
 
 
 def publish_tables_prod(spark: SparkSession, source_dir: str, schema: str = "retail", as_of=REPORTING_CUTOFF) -> DataFrame:

@@ -121,28 +121,29 @@ def generate_products(spark: SparkSession, num_products: int = 10_000, partition
 
 
 def generate_orders(spark: SparkSession, num_orders: int = 500_000, num_customers: int = 100_000,
-                    partitions: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+                    partitions: int | None = None, seed: int = DEFAULT_SEED, keep_all: bool = False) -> DataFrame:
     """Orders with buyer, minute, weighted status, payment, amounts and ship time.
 
     Ship times are drawn independently of order times and rows whose ship
     time falls before the order are removed, so about 60% of the requested
-    rows remain.
+    rows remain. With ``keep_all``, ship times are drawn from each order's
+    time on instead, and every row stays, so that all keys in range exist.
     """
     d = Draws(seed, "orders")
+    year_end = "2024-12-31 23:59:00"
+    order_ts = d.timestamp("order_ts", "2024-01-01 00:00:00", year_end, MINUTE)
+    shipped_ts = d.timestamp_after("shipped_ts", order_ts, year_end, MINUTE) if keep_all else d.timestamp("shipped_ts", "2024-01-02 00:00:00", year_end, MINUTE)
     drawn = _base(spark, num_orders, partitions).select(
         F.col("id"),
         (F.lit(ORDER_KEY_START) + F.col("id")).alias("order_id"),
         (F.lit(CUSTOMER_KEY_START) + d.index("customer_id", num_customers)).alias("customer_id"),
-        d.timestamp("order_ts", "2024-01-01 00:00:00", "2024-12-31 23:59:00", MINUTE).alias("order_ts"),
+        order_ts.alias("order_ts"),
         d.weighted_choice("order_status", ORDER_STATUSES, STATUS_WEIGHTS).alias("order_status"),
         d.choice("payment_method", PAYMENT_METHODS).alias("payment_method"),
         d.normal_range("num_items", 1, 10, 1).cast("int").alias("num_items"),
         F.round(d.normal_range("subtotal", 10.00, 5000.00, 0.01), 2).cast("decimal(10,2)").alias("subtotal"),
         F.round(d.normal_range("shipping_cost", 0.00, 50.00, 0.01), 2).cast("decimal(10,2)").alias("shipping_cost"),
-        d.null_mask(
-            "shipped_ts", 0.2,
-            d.timestamp("shipped_ts", "2024-01-02 00:00:00", "2024-12-31 23:59:00", MINUTE),
-        ).alias("shipped_ts"),
+        d.null_mask("shipped_ts", 0.2, shipped_ts).alias("shipped_ts"),
     )
     amounts = order_amounts("subtotal", "shipping_cost")
     return drawn.select(

@@ -23,7 +23,17 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.columns import as_of_literal
 from shopflow.operators import quality, silver
-from shopflow.plans.layers import COMMENTS, ENTITIES, TABLES, build_gold, layer_of, store_layer_table
+from shopflow.plans.layers import (
+    COMMENTS,
+    ENTITIES,
+    TABLES,
+    build_gold,
+    count_tables,
+    environment_namespace,
+    layer_of,
+    list_published,
+    store_layer_table,
+)
 from shopflow.session import REPORTING_CUTOFF, use_utc
 from shopflow.sources.schemas import FEEDS
 from shopflow.sources.sinks import checkpoint_root, ensure_namespace, register_table, set_table_properties, warehouse_root
@@ -323,13 +333,18 @@ def incremental_refresh_all(
     perf = None
     for table in TABLES[8:]:
         out = store_layer_table(build_gold(table, s, t, product_performance=perf), table, namespace)
-        stored[table] = out
         if table == "gold_product_performance":
             perf = out
-    result = None
-    for table in TABLES:
-        part = stored[table].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table).alias("table_name"), F.lit(layer_of(table)).alias("layer"), "row_count"
-        )
-        result = part if result is None else result.unionByName(part)
-    return result
+    return count_tables(spark, namespace)
+
+
+def publish_incremental_tables(spark: SparkSession, landing_dir: str, schema: str = "retail_live", environment: str = "dev",
+                               as_of=REPORTING_CUTOFF, fmt: str = "parquet") -> DataFrame:
+    """Take newly landed files into the twelve tables of ``<schema>_<environment>`` and list these.
+
+    Feeds may land at different times: the tables of a missing one exist with
+    their columns and no rows until a later run finds its files.
+    """
+    namespace = environment_namespace(schema, environment)
+    incremental_refresh_all(spark, landing_dir, as_of, namespace, fmt)
+    return list_published(spark, namespace)
