@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import as_of_literal
-from shopflow.operators import activity, audit, baskets, current_state, gold, integrity, quality, reports, silver
+from shopflow.operators import activity, audit, baskets, current_state, forecast, gold, integrity, quality, reports, silver
 from shopflow.operators.layout import TABLE_LAYOUTS, bounds_from
 from shopflow.plans.layers import (
     COMMENTS,
@@ -245,6 +245,12 @@ def products_bought_together(spark: SparkSession, source_dir: str, as_of=REPORTI
     return baskets.top_companions(found, n)
 
 
+def customer_spend_forecast(spark: SparkSession, source_dir: str, cutoff: str = "2024-10-01 00:00:00", days: int = 90) -> DataFrame:
+    """Each customer's forecast spend in the ``days`` from ``cutoff`` on, beside what was then spent."""
+    raw = _raw(spark, source_dir, entities=("customers", "orders"))
+    return forecast.customer_spend_forecast(raw["customers"], raw["orders"], as_of_literal(cutoff), days)
+
+
 def active_customers(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, namespace: str = NAMESPACE) -> DataFrame:
     """Store ``gold_daily_buyers`` and count distinct buyers per day, week, 30 days, month and year so far from it."""
     buyers = activity.daily_buyers(_silver(spark, source_dir, as_of, ("orders",))["orders"])
