@@ -117,9 +117,9 @@ class Finder:
                     loops[owner[by[1:][again]]] = True
             order = start + (doc << 32) if self.within else np.full(len(start), rank[doc])
             context = mix(hashes.of(start, self.window - 1 + count)) >> np.uint64(1)
-            parts.append((mix(lowest[start] * np.uint64(_BASE)), context, order, np.full(len(start), doc), start, count, loops))
+            parts.append((mix(lowest[start] * np.uint64(_BASE)), context, order, np.full(len(start), doc, np.int32), start.astype(np.int32), count.astype(np.int32), loops))
         if not parts:
-            return Stretches(*(np.zeros(0, kind) for kind in ("u8", "u8", "i8", "i8", "i8", "i8", "?")))
+            return Stretches(*(np.zeros(0, kind) for kind in ("u8", "u8", "i8", "i4", "i4", "i4", "?")))
         return Stretches(*(np.concatenate(column) for column in zip(*parts)))
 
 
@@ -180,19 +180,26 @@ def _judged(finder: Finder, docs: pa.Table, told: pa.Table, groups: int) -> tupl
         told = told.filter(pa.compute.greater_equal(told.column("group"), 0)).sort_by("group")
         verdict = np.frombuffer(b"".join(told.column("data").to_pylist()), np.uint8)[_phrases(found, groups)[3]]
     if (spread := verdict == SPREAD).any():
-        wide = found.take(np.flatnonzero(spread))
-        at = np.repeat(np.arange(len(wide.count)), wide.count)
-        shift = np.arange(len(at)) - np.repeat(np.cumsum(wide.count) - wide.count, wide.count)
+        # a row for each window: the largest arrays of a task, so they are narrow and freed early
+        wide, found = found.take(np.flatnonzero(spread)), found.take(np.flatnonzero(~spread))
+        at = np.repeat(np.arange(len(wide.count), dtype=np.int32), wide.count)
+        shift = np.arange(len(at), dtype=np.int32) - np.repeat(np.cumsum(wide.count, dtype=np.int32) - wide.count, wide.count)
         texts, windows = docs.column("text"), np.empty(len(at), dtype=np.uint64)
-        start, doc = wide.start[at] + shift, wide.doc[at]
+        start, doc, order = wide.start[at] + shift, wide.doc[at], wide.order[at]
+        if finder.within:
+            order += shift
+        del at, shift
         for one, first, end in zip(*_spans(doc)):
             windows[first:end] = mix(PrefixHashes(finder.units(texts[one].as_py())).of(start[first:end], finder.window))
-        single = Stretches(windows, windows, wide.order[at] + shift * finder.within, doc, start, np.ones(len(at), np.int64), np.zeros(len(at), bool))
-        rest = found.take(np.flatnonzero(~spread))
-        found = Stretches(*(np.concatenate([getattr(rest, f.name), getattr(single, f.name)]) for f in fields(Stretches)))
-        verdict = np.concatenate([verdict[~spread], np.full(len(at), COMPARE, np.uint8)])
-    by = np.lexsort((found.order, found.context, found.phrase))
-    new = _firsts(found.phrase[by], found.context[by])
+        verdict = np.concatenate([verdict[~spread], np.full(len(doc), COMPARE, np.uint8)])
+        single = Stretches(windows, windows, order, doc, start, np.ones(len(doc), np.int32), np.zeros(len(doc), bool))
+        del windows, order, doc, start
+        for f in fields(Stretches):
+            setattr(found, f.name, np.concatenate([getattr(found, f.name), getattr(single, f.name)]))
+            setattr(single, f.name, None)
+    # equal contexts have equal phrases
+    by = np.lexsort((found.order, found.context))
+    new = _firsts(found.context[by])
     first = np.empty(len(by), dtype=np.int64)
     first[by] = by[np.flatnonzero(new)][np.cumsum(new) - 1]
     return found, verdict, first
