@@ -16,6 +16,7 @@ instead, of which similar sets always share one.
 from __future__ import annotations
 
 import math
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,8 @@ def block_keys(found: np.ndarray, common: np.ndarray, threshold: float) -> np.nd
     """Hashes under which a shingle set meets every set that is similar enough."""
     if not len(found):
         return found
-    rare = found[common[np.searchsorted(common[:-1], found)] != found]
+    often = common[np.searchsorted(common[:-1], found)] == found
+    rare = found[~often]
     keys, band = [], math.floor(math.log(len(found), BAND))
     for at in {band, math.floor(math.log(len(found) / threshold + 1e-9, BAND))}:
         largest = math.ceil(BAND ** (at + 1))
@@ -65,7 +67,9 @@ def block_keys(found: np.ndarray, common: np.ndarray, threshold: float) -> np.nd
         parity = np.bitwise_xor.reduceat(mix(rare[by] + np.uint64(at)), starts) if len(starts) else rare[:0]
         keys.append(mix(parity ^ mix((block[by[starts]] * 256 + at).astype(np.uint64))))
         if len(starts) <= differ:  # too few blocks to be sure of an equal one
-            front = np.sort(mix(found))[: len(found) - math.ceil(threshold * len(found) - 1e-9) + 1]
+            # common shingles come last in the order, so that they bring few together
+            hashed = mix(found)
+            front = hashed[np.lexsort((hashed, often))][: len(found) - math.ceil(threshold * len(found) - 1e-9) + 1]
             keys.append(mix(front ^ np.uint64(0xFFFF)))
     return np.unique(np.concatenate(keys))
 
@@ -140,27 +144,29 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, id
         mine = {r: key[by[a:b]].view(np.int64).tolist() for r, a, b in zip(*_spans(row[by]))}
         return pa.table({"doc_id": table.column("doc_id"), "n_shingles": pa.array(list(map(len, found)), pa.int64()), "keys": pa.array([mine.get(i, []) for i in range(len(found))], pa.list_(pa.int64())),
                          "sketch": pa.array([sketch(f) if i in mine else None for i, f in enumerate(found)], pa.binary()),
-                         "shingles": pa.array([f.tobytes() if i in mine else None for i, f in enumerate(found)], pa.binary())})
+                         "digest": pa.array([sha256(f).digest() if i in mine else None for i, f in enumerate(found)], pa.binary())})
 
     told = placed.groupBy("part").applyInArrow(send, "part int, group int, data binary").groupBy("group").applyInArrow(judge, "part int, group int, data binary")
-    sets = stored(placed.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(meet, "doc_id long, n_shingles long, keys array<long>, sketch binary, shingles binary"), "shingles")
+    sets = stored(placed.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(meet, "doc_id long, n_shingles long, keys array<long>, sketch binary, digest binary"), "sketches")
 
     # equal sets are one document from here on
-    digest = F.sha2("shingles", 256)
-    classes = stored(sets.where("shingles IS NOT NULL AND doc_id IS NOT NULL").groupBy(digest.alias("digest")).agg(F.min("doc_id").alias("first")), "shingle-classes")
-    members = sets.where("shingles IS NOT NULL").select("doc_id", digest.alias("digest")).join(classes, "digest")
+    classes = stored(sets.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first")), "shingle-classes")
+    members = sets.where("digest IS NOT NULL").select("doc_id", "digest").join(classes, "digest")
     copies = members.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a <> b")
     copies = stored(copies, "equal-sets")
     meetings = sets.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti").select(F.explode("keys").alias("key"), F.col("doc_id").alias("node"))
-    links = linked_by_meetings(meetings, lambda pairs: _compare(pairs, sets, threshold))
+    links = linked_by_meetings(meetings, lambda pairs: _compare(pairs, sets, texts, size, threshold))
     reached = connected_components(copies.union(links))
     return sets.select("doc_id", "n_shingles").join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough: first by their sketches, then by all shingles."""
+def _compare(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough: first by their sketches, then by all shingles.
+
+    Only documents of pairs that pass the sketches get their shingles again.
+    """
     hundredths = round(threshold * 100)
 
     def possible(batches):
@@ -171,6 +177,11 @@ def _compare(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             kept = (bits.astype(np.int64) * (100 + hundredths) <= (sizes[0] + sizes[1]) * (100 - hundredths)) & (100 * np.minimum(*sizes) >= hundredths * np.maximum(*sizes))
             yield batch.select(["a", "b"]).filter(pa.array(kept))
 
+    def shingled(batches):
+        for batch in slices(batches):
+            found = [shingles(text, size).tobytes() for text in batch.column("text").to_pylist()]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
+
     def similar(batches):
         for batch in batches:
             kept = []
@@ -180,12 +191,14 @@ def _compare(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
                 kept.append(100 * both >= hundredths * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    known = sets.where("shingles IS NOT NULL")
+    known = sets.where("sketch IS NOT NULL")
     for end, side in (("a", "left"), ("b", "right")):
         pairs = pairs.join(known.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"{side}_size"), F.col("sketch").alias(side)), end)
     pairs = stored(pairs.select("a", "b", "left", "left_size", "right", "right_size").mapInArrow(possible, "a long, b long"), "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    found = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(shingled, "doc_id long, shingles binary"), "shingles")
     for end, side in (("a", "left"), ("b", "right")):
-        pairs = pairs.join(known.select(F.col("doc_id").alias(end), F.col("shingles").alias(side)), end)
+        pairs = pairs.join(found.select(F.col("doc_id").alias(end), F.col("shingles").alias(side)), end)
     return pairs.select("a", "b", "left", "right").mapInArrow(similar, "a long, b long")
 
 
