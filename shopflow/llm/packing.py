@@ -46,14 +46,17 @@ def powers(length: int) -> list[int]:
     return [1 << i for i in range(length.bit_length() - 1, -1, -1) if length >> i & 1]
 
 
-def measure(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def measure(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = False) -> DataFrame:
     """Tokenize every whole text and describe the pieces it may be packed in.
 
     Returns doc_id, doc_tokens (with the end token), and CRC-32 checksums of
     its whole sequences, of the remainder, and of the remainder cut into powers
-    of two. Null texts are empty: they hold the end token alone.
+    of two. Null texts are empty: they hold the end token alone. With
+    ``keep_ids``, the column ids has the tokens as little-endian unsigned
+    32-bit integers.
     """
     rank_file = docs.sparkSession.sparkContext.broadcast(Path(rank_path).read_bytes())
+    names = ["doc_id", "doc_tokens", "whole", "rest", "cut", *["ids"] * keep_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoding(rank_file.value).encode_ordinary
@@ -64,12 +67,12 @@ def measure(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: s
                 whole = len(ids) // (4 * SEQUENCE) * SEQUENCE
                 cuts = np.cumsum([whole, *powers(len(ids) // 4 - whole)]).tolist()
                 rows.append((len(ids) // 4, [crc32(ids[4 * i : 4 * (i + SEQUENCE)]) for i in range(0, whole, SEQUENCE)],
-                             crc32(ids[4 * whole :]), [crc32(ids[4 * a : 4 * b]) for a, b in zip(cuts, cuts[1:])]))
-            kinds = [pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64())]
+                             crc32(ids[4 * whole :]), [crc32(ids[4 * a : 4 * b]) for a, b in zip(cuts, cuts[1:])], *[ids] * keep_ids))
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * keep_ids]
             columns = [pa.array(list(values), kind) for values, kind in zip(zip(*rows), kinds)]
-            yield pa.record_batch([part.column("doc_id"), *columns], ["doc_id", "doc_tokens", "whole", "rest", "cut"])
+            yield pa.record_batch([part.column("doc_id"), *columns], names)
 
-    return text_rows(docs, id_col, text_col).mapInArrow(run, "doc_id long, doc_tokens long, whole array<long>, rest long, cut array<long>")
+    return text_rows(docs, id_col, text_col).mapInArrow(run, "doc_id long, doc_tokens long, whole array<long>, rest long, cut array<long>" + ", ids binary" * keep_ids)
 
 
 def _best_pattern(prices: np.ndarray) -> tuple[float, np.ndarray]:
@@ -163,8 +166,12 @@ def _assign(pdf: pd.DataFrame, patterns: list[tuple[np.ndarray, float]], documen
         pieces.append((at, start, length, crc, used + sequence, place - np.concatenate([[0], ends])[sequence]))
 
     at, start, length, crc, sequence, offset = (np.concatenate(column).astype(np.int64) for column in zip(*pieces))
-    return pd.DataFrame({"doc_id": pdf["doc_id"].to_numpy()[at], "start": start, "length": length, "ids_crc32": crc, "doc_tokens": tokens[at],
-                         "sequence_id": pdf["share"].iloc[0] * (1 << 32) + sequence, "offset": offset})
+    out = pd.DataFrame({"doc_id": pdf["doc_id"].to_numpy()[at], "start": start, "length": length, "ids_crc32": crc, "doc_tokens": tokens[at],
+                        "sequence_id": pdf["share"].iloc[0] * (1 << 32) + sequence, "offset": offset})
+    if "ids" in pdf:
+        ids = pdf["ids"].tolist()
+        out["ids"] = [ids[a][4 * s : 4 * (s + n)] for a, s, n in zip(at.tolist(), start.tolist(), length.tolist())]
+    return out
 
 
 def pack(measured: DataFrame, share_rows: int = 20_000) -> DataFrame:
@@ -172,7 +179,8 @@ def pack(measured: DataFrame, share_rows: int = 20_000) -> DataFrame:
 
     Documents are dealt at random into shares of about ``share_rows``, each
     packed by one task with the patterns planned for all. Only the counts of
-    at most 256 lengths reach the driver. Repeated rows are packed each.
+    at most 256 lengths reach the driver. Repeated rows are packed each. Where
+    ``measured`` has the column ids, each piece gets its own part of them.
     """
     measured = stored(measured, "measured")
     rest = F.col("doc_tokens") % SEQUENCE
@@ -182,7 +190,7 @@ def pack(measured: DataFrame, share_rows: int = 20_000) -> DataFrame:
         counts[row.units] = row["count"] if row.units else 0
     patterns = plan_patterns(counts)
     share = F.pmod(F.xxhash64("doc_id", "doc_tokens", "rest"), F.lit(max(1, round(documents / share_rows)))).alias("share")
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long" + ", ids binary" * ("ids" in measured.columns)
     return measured.select("*", share).groupBy("share").applyInPandas(lambda pdf: _assign(pdf, patterns, documents), schema)
 
 
