@@ -20,7 +20,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -80,6 +80,23 @@ def sketch(found: np.ndarray) -> bytes:
     return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
+def folded(bits: bytes) -> list[int]:
+    """A sketch folded to 256 bits, as four numbers: parts of it XORed, which keeps the bound on differing shingles."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.int64).reshape(-1, 4), axis=0).tolist()
+
+
+def _may_be_similar(threshold: float):
+    """Condition on two marks (size, folded sketch): by size and sketch, the sets can reach ``threshold``."""
+    hundredths = round(threshold * 100)
+
+    def near(left: str, right: str) -> Column:
+        size, other = F.col(left)["size"], F.col(right)["size"]
+        differ = sum((F.bit_count(F.col(left)["bits"][i].bitwiseXOR(F.col(right)["bits"][i])) for i in range(4)), F.lit(0))
+        return (differ * (100 + hundredths) <= (size + other) * (100 - hundredths)) & (100 * F.least(size, other) >= hundredths * F.greatest(size, other))
+
+    return near
+
+
 def _common_shingles(docs: DataFrame, size: int, sample: int, share: float) -> np.ndarray:
     """Shingles in at least ``share`` of about ``sample`` documents, sorted, then a last entry that equals none.
 
@@ -142,20 +159,21 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, id
         key, row = key[kept], row[kept]
         by = np.argsort(row, kind="stable")
         mine = {r: key[by[a:b]].view(np.int64).tolist() for r, a, b in zip(*_spans(row[by]))}
+        sketches = [sketch(f) if i in mine else None for i, f in enumerate(found)]
         return pa.table({"doc_id": table.column("doc_id"), "n_shingles": pa.array(list(map(len, found)), pa.int64()), "keys": pa.array([mine.get(i, []) for i in range(len(found))], pa.list_(pa.int64())),
-                         "sketch": pa.array([sketch(f) if i in mine else None for i, f in enumerate(found)], pa.binary()),
+                         "sketch": pa.array(sketches, pa.binary()), "bits": pa.array([s and folded(s) for s in sketches], pa.list_(pa.int64())),
                          "digest": pa.array([sha256(f).digest() if i in mine else None for i, f in enumerate(found)], pa.binary())})
 
     told = placed.groupBy("part").applyInArrow(send, "part int, group int, data binary").groupBy("group").applyInArrow(judge, "part int, group int, data binary")
-    sets = stored(placed.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(meet, "doc_id long, n_shingles long, keys array<long>, sketch binary, digest binary"), "sketches")
+    sets = stored(placed.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(meet, "doc_id long, n_shingles long, keys array<long>, sketch binary, bits array<long>, digest binary"), "sketches")
 
     # equal sets are one document from here on
     classes = stored(sets.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first")), "shingle-classes")
     members = sets.where("digest IS NOT NULL").select("doc_id", "digest").join(classes, "digest")
     copies = members.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a <> b")
     copies = stored(copies, "equal-sets")
-    meetings = sets.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti").select(F.explode("keys").alias("key"), F.col("doc_id").alias("node"))
-    links = linked_by_meetings(meetings, lambda pairs: _compare(pairs, sets, texts, size, threshold))
+    meetings = sets.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti").select(F.explode("keys").alias("key"), F.col("doc_id").alias("node"), F.struct(F.col("n_shingles").alias("size"), "bits").alias("mark"))
+    links = linked_by_meetings(meetings, lambda pairs: _compare(pairs, sets, texts, size, threshold), _may_be_similar(threshold))
     reached = connected_components(copies.union(links))
     return sets.select("doc_id", "n_shingles").join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
