@@ -1,4 +1,4 @@
-"""Forecast of each customer's spend from what was known at a cutoff."""
+"""Forecasts of customers' spend and of products' sales from what was known at a cutoff."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Spend that forecasts are made from: all of it, scaled to the length of a period, and that of the last one and of its last third.
+#: Amounts that forecasts are made from: all so far, scaled to the length of a period, and those of the last one and of its last third.
 FEATURES = ("usual", "last_period", "last_third")
 
 
@@ -66,3 +66,49 @@ def _fit(examples: DataFrame) -> list[float]:
     table = np.array(sums, float).reshape(len(FEATURES), len(columns))
     # a trace of damping keeps features that always agree from taking extreme weights
     return np.linalg.solve(table[:, :-1] + np.eye(len(FEATURES)) * (1e-6 * np.trace(table[:, :-1]) + 1e-9), table[:, -1]).tolist()
+
+
+def restock_plan(products: DataFrame, orders: DataFrame, lines: DataFrame, cutoff: Column, days: int = 28) -> DataFrame:
+    """Per product: forecast and actual units sold in the ``days`` from ``cutoff`` on, and what its stock falls short of the forecast.
+
+    Units count in shipped or delivered orders. The forecast learns, over all
+    products, how a period's sales followed from those before it. It takes
+    orders in the version that had landed before the cutoff, and lines that
+    had; later rows only change the actual units. ``lines`` holds each line
+    once. Products without sales get 0, and NULL or negative stock counts as 0.
+    """
+    before, end = _moved(cutoff, -days), _moved(cutoff, days)
+    version = F.struct("order_ts", F.col("order_status").isin("shipped", "delivered").alias("sold"))
+    known = F.when(F.col("landed_ts") < cutoff, F.col("landed_ts"))
+    states = orders.groupBy("order_id").agg(F.max_by(version, "landed_ts").alias("now"), F.max_by(version, known).alias("then"), F.max(known).alias("known_ts"))
+    sales = lines.where("product_id IS NOT NULL").select("order_id", "product_id", "quantity", "landed_ts").join(states, "order_id")
+
+    landed = F.col("known_ts").isNotNull() & (F.col("landed_ts") < cutoff) & F.col("then.sold")
+    first = orders.where(F.col("landed_ts") < cutoff).agg(F.min("order_ts")).first()[0]
+    since = F.lit(first).cast("timestamp") if first else cutoff
+
+    def units(state: str, start: Column, stop: Column, which: Column) -> Column:
+        at = F.col(f"{state}.order_ts")
+        return F.coalesce(F.sum(F.when(which & (at >= start) & (at < stop), F.col("quantity"))), F.lit(0))
+
+    def features(at: Column, suffix: str) -> list[Column]:
+        periods = F.greatest((F.unix_seconds(at) - F.unix_seconds(since)) / (86400 * days), F.lit(1.0))
+        third = days // 3
+        amounts = (units("then", since, at, landed) / periods, units("then", _moved(at, -days), at, landed), units("then", _moved(at, -third), at, landed) * (days / third))
+        return [amount.cast("double").alias(name + suffix) for name, amount in zip(FEATURES, amounts)]
+
+    label = units("then", before, cutoff, landed).cast("double").alias("label")
+    actual = units("now", cutoff, end, F.col("now.sold")).alias("actual_units")
+    # one row per product, used to learn from and to forecast
+    history = sales.groupBy("product_id").agg(*features(before, ""), label, *features(cutoff, "_now"), actual).checkpoint()
+    weights = _fit(history)
+    forecast = sum((F.col(f"{name}_now") * weight for name, weight in zip(FEATURES, weights)), F.lit(0.0))
+    predicted = F.greatest(F.coalesce(forecast, F.lit(0.0)), F.lit(0.0))
+    in_stock = F.greatest(F.coalesce("stock_quantity", F.lit(0)), F.lit(0))
+    return products.select("product_id", "stock_quantity").join(history, "product_id", "left").select(
+        "product_id",
+        predicted.alias("predicted_units"),
+        F.coalesce("actual_units", F.lit(0)).cast("long").alias("actual_units"),
+        "stock_quantity",
+        F.greatest(F.ceil(predicted) - in_stock, F.lit(0)).cast("long").alias("restock_units"),
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import as_of_literal
-from shopflow.operators import activity, audit, baskets, current_state, forecast, gold, integrity, quality, reports, silver
+from shopflow.operators import activity, audit, baskets, current_state, features, forecast, gold, integrity, quality, reports, silver
 from shopflow.operators.layout import TABLE_LAYOUTS, bounds_from
 from shopflow.plans.layers import (
     COMMENTS,
@@ -251,6 +251,20 @@ def customer_spend_forecast(spark: SparkSession, source_dir: str, cutoff: str =
     return forecast.customer_spend_forecast(raw["customers"], raw["orders"], as_of_literal(cutoff), days)
 
 
+def restock_plan(spark: SparkSession, source_dir: str, cutoff: str = "2024-10-01 00:00:00", days: int = 28) -> DataFrame:
+    """Each active product's forecast sales in the ``days`` from ``cutoff`` on, and the units its stock falls short."""
+    raw = _raw(spark, source_dir, entities=("products", "orders", "order_items"))
+    lines = current_state.deduplicate_rows(raw["order_items"])
+    return forecast.restock_plan(silver.active_products(raw["products"]), raw["orders"], lines, as_of_literal(cutoff), days)
+
+
+def customer_monthly_features(spark: SparkSession, source_dir: str, first: str = "2024-02-01 00:00:00", months: int = 11) -> DataFrame:
+    """What was known of each customer at the start of ``months`` months from ``first`` on, and whether they then bought."""
+    raw = _raw(spark, source_dir, entities=("customers", "orders"))
+    snapshots = [as_of_literal(first) + F.make_ym_interval(F.lit(0), F.lit(n)) for n in range(months)]
+    return features.customer_monthly_features(raw["customers"], raw["orders"], snapshots)
+
+
 def active_customers(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, namespace: str = NAMESPACE) -> DataFrame:
     """Store ``gold_daily_buyers`` and count distinct buyers per day, week, 30 days, month and year so far from it."""
     buyers = activity.daily_buyers(_silver(spark, source_dir, as_of, ("orders",))["orders"])
