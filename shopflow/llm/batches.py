@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import weakref
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,11 @@ from pyspark.sql import functions as F
 
 from shopflow.sources.sinks import checkpoint_root
 
+#: Spark setting that removes shuffle files when a job has ended, not when memory is next cleaned up.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders of the tables that ``stored`` has made and not yet removed.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def text_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The two columns every text operator reads, as (doc_id, text); other columns are dropped."""
@@ -31,15 +37,28 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
                 yield batch.slice(start, end - start)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *used: DataFrame) -> DataFrame:
     """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
 
     Later jobs then start from files that every executor can read, so a lost
-    executor never sends them back to the start.
+    executor never sends them back to the start. What was shuffled for it is
+    freed at once, and so are the tables in ``used``, made by earlier calls,
+    that nothing will read any more.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    for table in used:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

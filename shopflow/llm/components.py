@@ -37,10 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         least = stored(both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("least")), "least")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        large = stored(large, "links")
+        large = stored(large, "links", links, least)
         least = stored(large.groupBy("a").agg(F.min("b").alias("least")), "least")
         small = large.join(least, "a").select(F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("least").alias("b")), F.struct("a", F.col("least").alias("b")))).alias("link"))
-        links = stored(small.select("link.*").where("a <> b").distinct(), "links")
+        links = stored(small.select("link.*").where("a <> b").distinct(), "links", large, least)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
 
 
@@ -64,7 +64,7 @@ def linked_by_meetings(meetings: DataFrame, compare: Callable[[DataFrame], DataF
         return both.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
 
     sizes = stored(meetings.groupBy("key").count().where("count > 1"), "block-sizes")
-    meetings = stored(meetings.join(sizes, "key"), "blocks")
+    meetings = stored(meetings.join(sizes, "key"), "blocks", sizes)
     few, many = meetings.where(F.col("count") <= FEW), meetings.where(F.col("count") > FEW)
     links, apart = None, many
     for seeds in (4, 16, None):
