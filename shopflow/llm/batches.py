@@ -42,8 +42,8 @@ def stored(df: DataFrame, name: str, *used: DataFrame) -> DataFrame:
 
     Later jobs then start from files that every executor can read, so a lost
     executor never sends them back to the start. What was shuffled for it is
-    freed at once, and so are the tables in ``used``, made by earlier calls,
-    that nothing will read any more.
+    freed at once, and so are those of the tables in ``used`` that earlier
+    calls made; nothing may read them any more.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
@@ -53,8 +53,8 @@ def stored(df: DataFrame, name: str, *used: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
-    for table in used:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    for made in filter(None, [_folders.pop(table, None) for table in used]):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(made)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
     table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path

@@ -75,13 +75,17 @@ def linked_by_meetings(meetings: DataFrame, compare: Callable[[DataFrame], DataF
             hubs = stored(hubs.select("key", *[F.col("hub")[c].alias(c) for c in columns]), "hubs")
         pairs = met(apart, hubs)
         found = compare((met(few, few, "node < other_node").union(pairs) if links is None else pairs).distinct())
-        links = stored(found if links is None else links.union(found), "similar")
+        if links is None:
+            links = stored(found, "similar", found, hubs)
+            many = stored(many, "crowded", meetings)
+        else:
+            links = stored(links.union(found), "similar", links, found, hubs, apart)
         if seeds is None or many.isEmpty():
             break
         reached = connected_components(links)
         labelled = stored(many.join(reached, "node", "left").select("key", *columns, F.coalesce("component", "node").alias("component")), "labelled")
         main = stored(labelled.groupBy("key", "component").count().groupBy("key").agg(F.max(F.struct("count", "component"))["component"].alias("main")), "main")
-        apart = stored(labelled.join(main, "key").where("component <> main").select("key", *columns), "apart")
+        apart = stored(labelled.join(main, "key").where("component <> main").select("key", *columns), "apart", labelled, main)
         if apart.isEmpty():
             break
     return links
