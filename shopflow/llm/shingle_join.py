@@ -32,6 +32,8 @@ from shopflow.llm.repeats import PART_BYTES, _firsts, _spans, in_parts, mix
 BAND = 1.6
 #: Bits of the sketch that rules out most pairs before their sets are read.
 SKETCH_BITS = 2048
+#: Buckets in which documents are counted by the shingles they have, and how many of them are summed together.
+BUCKETS, TOGETHER = 1 << 20, 1 << 14
 
 
 def shingles(text: str | None, size: int = 5) -> np.ndarray:
@@ -50,10 +52,10 @@ def shingles(text: str | None, size: int = 5) -> np.ndarray:
 
 
 def block_keys(found: np.ndarray, common: np.ndarray, threshold: float) -> np.ndarray:
-    """Hashes under which a shingle set meets every set that is similar enough."""
+    """Hashes under which a shingle set meets every set that is similar enough; ``common`` tells which buckets are."""
     if not len(found):
         return found
-    often = common[np.searchsorted(common[:-1], found)] == found
+    often = common[(found % np.uint64(BUCKETS)).astype(np.int64)]
     rare = found[~often]
     keys, band = [], math.floor(math.log(len(found), BAND))
     for at in {band, math.floor(math.log(len(found) / threshold + 1e-9, BAND))}:
@@ -97,23 +99,31 @@ def _may_be_similar(threshold: float):
     return near
 
 
-def _common_shingles(docs: DataFrame, size: int, sample: int, share: float) -> np.ndarray:
-    """Shingles in at least ``share`` of about ``sample`` documents, sorted, then a last entry that equals none.
+def common_buckets(docs: DataFrame, size: int, share: float) -> np.ndarray:
+    """Which buckets of shingles are common: at least ``share`` of all documents have a shingle in them.
 
-    They only steer which documents are compared, never what is found. There
-    are at most (shingles in the sample) / (share * sample) of them.
+    They only steer which documents are compared, never what is found. What
+    chance alone puts into a bucket is allowed for, since long texts fill all.
     """
-    rows = docs.count()
-    picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * min(1.0, sample / max(rows, 1)))
 
-    def run(batches):
+    def count(batches):
+        counts = np.zeros(BUCKETS, np.uint32)
         for part in slices(batches):
-            found = [shingles(text, size) for text in part.column("text").to_pylist()]
-            yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64))], ["shingle"])
+            for text in part.column("text").to_pylist():
+                counts[(shingles(text, size) % np.uint64(BUCKETS)).astype(np.int64)] += np.uint32(1)
+        data = [c.tobytes() for c in counts.reshape(-1, TOGETHER)]
+        yield pa.record_batch([pa.array(range(len(data)), pa.int32()), pa.array(data, pa.binary())], ["range", "data"])
 
-    least = max(20, share * min(sample, rows))
-    counted = picked.select("text").mapInArrow(run, "shingle long").groupBy("shingle").count().where(F.col("count") >= least)
-    return np.append(np.sort(np.array([row.shingle for row in counted.collect()], dtype=np.int64).view(np.uint64)), np.uint64(0))
+    least = max(20, share * docs.count())
+
+    def often(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(d.as_py(), np.uint32).astype(np.int64) for d in table.column("data"))
+        return pa.table({"bucket": np.flatnonzero(total >= least + 2 * total.mean()) + table.column("range")[0].as_py() * TOGETHER})
+
+    counted = docs.select("text").mapInArrow(count, "range int, data binary").groupBy("range").applyInArrow(often, "bucket long")
+    common = np.zeros(BUCKETS, bool)
+    common[[row.bucket for row in counted.collect()]] = True
+    return common
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col: str = "doc_id", text_col: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
@@ -124,7 +134,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, id
     nothing. Rows with equal ids are one document with several texts.
     """
     texts = text_rows(docs, id_col, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts, size, 4000, 0.005))
+    shared = docs.sparkSession.sparkContext.broadcast(common_buckets(texts, size, 0.005))
     placed, groups = in_parts(texts, part_bytes)
 
     def keys_of(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from shopflow.llm.components import connected_components
 from shopflow.llm.line_dedup import remove_lines, repeated_lines
 from shopflow.llm.repeated_bytes import remove_bytes
 from shopflow.llm.repeated_passages import remove_passages
-from shopflow.llm.shingle_join import similar_documents
+from shopflow.llm.shingle_join import BUCKETS, common_buckets, shingles, similar_documents
 
 
 def test_repeated_passages(docs, texts):
@@ -56,6 +56,15 @@ def test_similar_documents(docs, texts):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_common_shingles_are_counted_in_all_documents(spark):
+    # of 6,000 documents, 100 phrases are in 32 each, and 80 more in 26 each
+    phrases = [f"phrase {i} of five words" for i in range(180)]
+    texts = [p for i, p in enumerate(phrases) for _ in range(32 if i < 100 else 26)]
+    texts += [f"text {i} is not repeated" for i in range(6000 - len(texts))]
+    common = common_buckets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5, 0.005)
+    assert [bool(common[int(shingles(p)[0]) % BUCKETS]) for p in phrases] == [i < 100 for i in range(180)]
+
+
 def test_repeated_lines(spark):
     line = "the quick brown fox jumps over the lazy dog while nobody is looking at the garden"
     rows = [(1, f"{line}\n---\nsomething else entirely"), (2, f"intro\n{line.upper()}!\n---"), (3, line.replace("lazy", "lazi")), (4, None), (5, ""), (None, line)]
