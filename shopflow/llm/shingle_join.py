@@ -7,10 +7,12 @@ exceeds the number of such shingles. Two documents whose Jaccard similarity
 reaches the threshold differ in fewer blocks than they have, so they agree in
 one: documents meet by equal blocks, and their shingle sets are then compared.
 
-Sketches are made per band of set sizes. Very common shingles stay out of
-them, so that boilerplate brings nobody together; a document that consists
-mostly of those is found by the shingles at the front of a fixed order
-instead, of which similar sets always share one.
+Sketches are made per band of set sizes. Of its blocks, a document needs only
+as many as a similar one can change and one more, so it takes those that the
+fewest documents have; boilerplate then brings hardly anybody together. Very
+common shingles stay out of the sketches, and a document that consists mostly
+of those is found by the shingles at the front of a fixed order instead, of
+which similar sets always share one.
 """
 
 from __future__ import annotations
@@ -51,29 +53,33 @@ def shingles(text: str | None, size: int = 5) -> np.ndarray:
     return np.unique(out)
 
 
-def block_keys(found: np.ndarray, common: np.ndarray, threshold: float) -> np.ndarray:
-    """Hashes under which a shingle set meets every set that is similar enough; ``common`` tells which buckets are."""
+def block_keys(found: np.ndarray, common: np.ndarray, threshold: float) -> list[tuple[np.ndarray, int]]:
+    """Lists of keys under which a shingle set meets every set that is similar enough, each with how many of them suffice.
+
+    Those may be the first ones in any order of keys that holds for all documents. ``common`` tells which buckets are.
+    """
     if not len(found):
-        return found
+        return []
     often = common[(found % np.uint64(BUCKETS)).astype(np.int64)]
     rare = found[~often]
     keys, band = [], math.floor(math.log(len(found), BAND))
-    for at in {band, math.floor(math.log(len(found) / threshold + 1e-9, BAND))}:
+    for at in sorted({band, math.floor(math.log(len(found) / threshold + 1e-9, BAND))}):
         largest = math.ceil(BAND ** (at + 1))
-        # |A ^ B| = |A| + |B| - 2 |A & B| <= (|A| + |B|) (1 - t) / (1 + t)
+        # |A ^ B| = |A| + |B| - 2 |A & B| <= (|A| + |B|) (1 - t) / (1 + t), and |B| <= |A| / t
         differ = math.floor(2 * largest * (1 - threshold) / (1 + threshold) + 1e-9)
         blocks = math.ceil(1.45 * differ) + 1
+        differ = min(differ, math.floor(len(found) * (1 - threshold) / threshold + 1e-9))
         block = (mix(rare ^ np.uint64(at + 1)) % np.uint64(blocks)).astype(np.int64)
         by = np.argsort(block, kind="stable")
         starts = np.flatnonzero(_firsts(block[by]))
         parity = np.bitwise_xor.reduceat(mix(rare[by] + np.uint64(at)), starts) if len(starts) else rare[:0]
-        keys.append(mix(parity ^ mix((block[by[starts]] * 256 + at).astype(np.uint64))))
-        if len(starts) <= differ:  # too few blocks to be sure of an equal one
-            # common shingles come last in the order, so that they bring few together
-            hashed = mix(found)
-            front = hashed[np.lexsort((hashed, often))][: len(found) - math.ceil(threshold * len(found) - 1e-9) + 1]
-            keys.append(mix(front ^ np.uint64(0xFFFF)))
-    return np.unique(np.concatenate(keys))
+        keys.append((mix(parity ^ mix((block[by[starts]] * 256 + at).astype(np.uint64))), differ + 1))
+    if any(len(k) < enough for k, enough in keys):  # too few blocks to be sure of an equal one
+        # common shingles come last in the order, so that they bring few together
+        hashed = mix(found)
+        front = hashed[np.lexsort((hashed, often))][: len(found) - math.ceil(threshold * len(found) - 1e-9) + 1]
+        keys.append((mix(front ^ np.uint64(0xFFFF)), len(front)))
+    return keys
 
 
 def sketch(found: np.ndarray) -> bytes:
@@ -137,36 +143,44 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, id
     shared = docs.sparkSession.sparkContext.broadcast(common_buckets(texts, size, 0.005))
     placed, groups = in_parts(texts, part_bytes)
 
-    def keys_of(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The shingles of each text, then all keys of the part with their rows, by group and key."""
+    def keys_of(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The shingles of each text; all keys of the part by group and key, with their lists; and the row of each list and how many of its keys suffice."""
         found = [shingles(text, size) for text in table.column("text").to_pylist()]
-        keys = [block_keys(f, shared.value, threshold) for f in found]
-        row, key = np.repeat(np.arange(len(keys)), list(map(len, keys))), np.concatenate([np.zeros(0, np.uint64), *keys])
+        lists = [(i, keys, enough) for i, f in enumerate(found) for keys, enough in block_keys(f, shared.value, threshold)]
+        rows, enough = (np.array([x[i] for x in lists], np.int64) for i in (0, 2))
+        of, key = np.repeat(np.arange(len(lists)), [len(x[1]) for x in lists]), np.concatenate([np.zeros(0, np.uint64), *(x[1] for x in lists)])
         by = np.lexsort((key, key % np.uint64(groups)))
-        return found, key[by], row[by]
+        return found, key[by], of[by], rows, enough
 
     def send(table: pa.Table) -> pa.Table:
-        _, key, _ = keys_of(table)
+        """Each key of a part in four bytes: 28 bits of it, and how many documents have it, up to 15."""
+        key = keys_of(table)[1]
         starts = np.flatnonzero(_firsts(key))
-        entry = (key[starts] >> np.uint64(32)).astype("<u4") & ~np.uint32(1) | (np.diff(starts, append=len(key)) > 1)
+        entry = (key[starts] >> np.uint64(32)).astype("<u4") & ~np.uint32(15) | np.minimum(np.diff(starts, append=len(key)), 15).astype("<u4")
         spans = list(zip(*_spans((key[starts] % np.uint64(groups)).astype(np.int64))))
         return pa.table({"part": pa.array([table.column("part")[0].as_py()] * len(spans), pa.int32()), "group": pa.array([g for g, _, _ in spans], pa.int32()),
                          "data": pa.array([entry[a:b].astype("<u4").tobytes() for _, a, b in spans], pa.binary())})
 
     def judge(table: pa.Table) -> pa.Table:
-        """Which keys of a group does more than one document have?"""
+        """How many documents have each key of a group, as the power of two below? 0: one document."""
         entries = [np.frombuffer(d, "<u4") for d in table.column("data").to_pylist()]
         entry = np.concatenate(entries)
-        _, number, times = np.unique(entry >> 1, return_inverse=True, return_counts=True)
-        several, ends = (times[number] > 1) | (entry & 1 > 0), np.cumsum(list(map(len, entries)))
-        data = [several[end - len(e) : end].tobytes() for end, e in zip(ends, entries)]
+        _, number = np.unique(entry >> 4, return_inverse=True)
+        power = np.log2(np.bincount(number, entry & 15)).astype(np.uint8)[number]
+        ends = np.cumsum(list(map(len, entries)))
+        data = [power[end - len(e) : end].tobytes() for end, e in zip(ends, entries)]
         return pa.table({"part": table.column("part"), "group": table.column("group"), "data": pa.array(data, pa.binary())})
 
     def meet(table: pa.Table, told: pa.Table) -> pa.Table:
-        found, key, row = keys_of(table)
-        several = np.frombuffer(b"".join(told.sort_by("group").column("data").to_pylist()), bool)
-        kept = several[np.cumsum(_firsts(key)) - 1] if len(key) else np.zeros(0, bool)
-        key, row = key[kept], row[kept]
+        found, key, of, rows, enough = keys_of(table)
+        power = np.frombuffer(b"".join(told.sort_by("group").column("data").to_pylist()), np.uint8)
+        power = power[np.cumsum(_firsts(key)) - 1] if len(key) else np.zeros(0, np.uint8)
+        # of each list, the keys that the fewest documents have
+        by = np.lexsort((key, power, of))
+        key, of, power = key[by], of[by], power[by]
+        place = np.arange(len(of)) - np.searchsorted(of, of)
+        kept = (place < enough[of]) & (power > 0)
+        key, row = key[kept], rows[of[kept]]
         by = np.argsort(row, kind="stable")
         mine = {r: key[by[a:b]].view(np.int64).tolist() for r, a, b in zip(*_spans(row[by]))}
         sketches = [sketch(f) if i in mine else None for i, f in enumerate(found)]

@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from shopflow.llm import shingle_join
 from shopflow.llm.components import connected_components
 from shopflow.llm.line_dedup import remove_lines, repeated_lines
 from shopflow.llm.repeated_bytes import remove_bytes
@@ -56,6 +59,20 @@ def test_similar_documents(docs, texts):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_a_shared_passage_alone_brings_no_documents_together(spark, monkeypatch):
+    draw = random.Random(5)
+    prose = lambda n: " ".join(str(draw.randrange(10**6)) for _ in range(n))
+    passage = prose(30)
+    rows = [(i, f"{prose(100)} {passage}") for i in range(18)]
+    rows.append((18, rows[3][1].replace(rows[3][1].split()[40], "changed")))
+    met = []
+    whole = shingle_join.linked_by_meetings
+    monkeypatch.setattr(shingle_join, "linked_by_meetings", lambda meetings, *rest: met.append(meetings.groupBy("key").agg(F.collect_set("node").alias("nodes")).where("size(nodes) > 1").select("nodes").collect()) or whole(meetings, *rest))
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 3 if i == 18 else i for i in range(19)}
+    assert {tuple(sorted(r.nodes)) for r in met[0]} == {(3, 18)}
+
+
 def test_common_shingles_are_counted_in_all_documents(spark):
     # of 6,000 documents, 100 phrases are in 32 each, and 80 more in 26 each
     phrases = [f"phrase {i} of five words" for i in range(180)]
