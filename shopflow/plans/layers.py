@@ -8,6 +8,8 @@ properties (``rule.<name>.failed``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,7 @@ def store_layer_table(
     table: str,
     namespace: str = NAMESPACE,
     *,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
     rules: tuple = (),
     files: int | None = None,
     bounds: dict[str, list[float]] | None = None,
@@ -74,6 +77,10 @@ def store_layer_table(
     rule are then removed, and the counts are stored as table properties
     ``rule.<name>.failed`` with ``rule.input_rows``.
 
+    ``derive`` adds the table's own columns to the clustered rows. Clustering
+    reads its input twice and shuffles it, so columns that it doesn't need are
+    better added here than to ``df``.
+
     ``gather_bounds`` (an observation and columns) collects clustering bounds
     of those columns during this write, for a later table built from this
     one; ``bounds`` passes such bounds in, saving that table a pass.
@@ -83,6 +90,8 @@ def store_layer_table(
     def finish(out: DataFrame) -> DataFrame:
         if gather_bounds is not None:
             out = out.observe(gather_bounds[0], *bound_columns(out, gather_bounds[1]))
+        if derive is not None:
+            out = derive(out)
         if not rules:
             return out
         observed, _ = quality.expect_warn(out, rules, obs)
@@ -98,7 +107,7 @@ def store_layer_table(
         layout=TABLE_LAYOUTS[table],
         files=files,
         reuse_input=layer_of(table) == "gold",
-        finish=finish if (rules or gather_bounds is not None) else None,
+        finish=finish,
         bounds=bounds,
         fmt=fmt,
     )
@@ -110,14 +119,15 @@ def store_layer_table(
     return stored
 
 
-def build_silver(entity: str, raw: DataFrame, as_of: Column):
-    """The enriched rows of an entity's silver table, before any drop rule,
-    with the entity's rules. Pass both to :func:`store_layer_table`, which
-    counts the rules and applies the drop while writing.
+def store_silver_table(entity: str, raw: DataFrame, as_of: Column, namespace: str = NAMESPACE, **options) -> DataFrame:
+    """Store an entity's silver table from its raw rows, with its rules counted and its drop rule applied.
+
+    ``options`` are those of :func:`store_layer_table`. Silver layouts use raw
+    columns only, so the derived ones are added after clustering.
     """
     table = f"silver_{entity}"
     enrich = silver.enrich_products if entity == "products" else silver.SILVER_TRANSFORMS[entity]
-    return enrich(raw, as_of), quality.RULES_BY_TABLE[table]
+    return store_layer_table(raw, table, namespace, derive=lambda rows: enrich(rows, as_of), rules=quality.RULES_BY_TABLE[table], **options)
 
 
 def silver_frames(raw: dict[str, DataFrame], as_of: Column) -> dict[str, DataFrame]:

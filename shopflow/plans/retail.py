@@ -26,13 +26,13 @@ from shopflow.plans.layers import (
     NAMESPACE,
     TABLES,
     build_gold,
-    build_silver,
     count_tables,
     environment_namespace,
     list_published,
     read_layer,
     silver_frames,
     store_layer_table,
+    store_silver_table,
 )
 from shopflow.session import REPORTING_CUTOFF, use_utc
 from shopflow.sources.feeds import LANDING_LAYOUT, read_feeds
@@ -88,8 +88,7 @@ def bronze_order_items(spark: SparkSession, source_dir: str, namespace: str = NA
 
 def _store_silver(spark, source_dir, entity, as_of, namespace, fmt="parquet", layout=LANDING_LAYOUT):
     raw = _raw(spark, source_dir, fmt, layout, (entity,))[entity]
-    df, rules = build_silver(entity, raw, as_of_literal(as_of))
-    return store_layer_table(df, f"silver_{entity}", namespace, rules=rules)
+    return store_silver_table(entity, raw, as_of_literal(as_of), namespace)
 
 
 def silver_customers(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF,
@@ -459,8 +458,7 @@ def refresh_all(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF, na
     s = {}
     for entity in ENTITIES:
         bronze = read_layer(spark, f"bronze_{entity}", namespace)
-        df, rules = build_silver(entity, bronze, t)
-        s[entity] = store_layer_table(df, f"silver_{entity}", namespace, rules=rules, bounds=bounds.get(entity), fmt=table_fmt)
+        s[entity] = store_silver_table(entity, bronze, t, namespace, bounds=bounds.get(entity), fmt=table_fmt)
     perf = None
     for table in TABLES[8:]:
         mart = build_gold(table, s, t, product_performance=perf)
@@ -571,13 +569,11 @@ def zorder_silver_orders(spark: SparkSession, source_dir: str, as_of=REPORTING_C
                          files: int | None = None, namespace: str = NAMESPACE) -> DataFrame:
     """Store silver orders clustered jointly on order_id, customer_id and order_ts."""
     raw = _raw(spark, source_dir, entities=("orders",))["orders"]
-    df, rules = build_silver("orders", raw, as_of_literal(as_of))
-    return store_layer_table(df, "silver_orders", namespace, rules=rules, files=files)
+    return store_silver_table("orders", raw, as_of_literal(as_of), namespace, files=files)
 
 
 def zorder_silver_products(spark: SparkSession, source_dir: str, as_of=REPORTING_CUTOFF,
                            files: int | None = None, namespace: str = NAMESPACE) -> DataFrame:
     """Store silver products clustered jointly on product_id and category."""
     raw = _raw(spark, source_dir, entities=("products",))["products"]
-    df, rules = build_silver("products", raw, as_of_literal(as_of))
-    return store_layer_table(df, "silver_products", namespace, rules=rules, files=files)
+    return store_silver_table("products", raw, as_of_literal(as_of), namespace, files=files)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import layout
 from shopflow.plans import retail
+from shopflow.sources import sinks
 from shopflow.sources.sinks import store_table
 
 
@@ -73,3 +74,11 @@ def test_zorder_key_interleaves_bits(spark):
     df = spark.createDataFrame([(0, 0), (1, 0), (0, 1), (3, 3)], "a int, b int")
     keys = [r.k for r in df.select(layout.zorder_key([F.col("a"), F.col("b")], bits=2).alias("k")).collect()]
     assert keys == [0, 2, 1, 15]
+
+
+def test_derived_columns_are_not_carried_through_clustering(spark, sf001, monkeypatch):
+    clustered, whole = [], sinks.cluster
+    monkeypatch.setattr(sinks, "cluster", lambda df, *rest: clustered.append(df.columns) or whole(df, *rest))
+    stored = retail.silver_orders(spark, sf001, namespace="layout_derived")
+    assert "order_size" in stored.columns and stored.where("order_size IS NOT NULL").count()
+    assert clustered == [spark.read.parquet(f"{sf001}/shop_orders.parquet").columns]
