@@ -88,14 +88,17 @@ def order_calendar(order_ts: ColumnOrName) -> dict[str, Column]:
     """The four calendar keys of an order, as strings.
 
     ``order_quarter`` is the year and the two-digit quarter, so May 2024 is
-    ``2024-02``.
+    ``2024-02``. Formatting a time is slow, so it is done once and the other
+    keys are cut from the day.
     """
     ts = _col(order_ts)
+    day = F.date_format(ts, "yyyy-MM-dd")
+    year, month = (F.left(day, F.length(day) - n) for n in (6, 3))
     return {
-        "order_date": F.date_format(ts, "yyyy-MM-dd"),
-        "order_year": F.date_format(ts, "yyyy"),
-        "order_month": F.date_format(ts, "yyyy-MM"),
-        "order_quarter": F.date_format(ts, "yyyy-QQ"),
+        "order_date": day,
+        "order_year": year,
+        "order_month": month,
+        "order_quarter": F.concat(year, F.lit("-0"), F.quarter(ts).cast("string")),
     }
 
 

@@ -10,8 +10,9 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
-from shopflow.functions.columns import as_of_literal
+from shopflow.functions.columns import as_of_literal, order_calendar
 from shopflow.operators import gold, silver
 from shopflow.sources import schemas
 
@@ -201,3 +202,12 @@ def test_null_customer_keys_bypass_the_join(spark, frames):
     assert clv.drop("calculation_timestamp").columns == plain.columns
     assert sorted(map(tuple, clv.drop("calculation_timestamp").collect()), key=str) == sorted(
         map(tuple, plain.collect()), key=str)
+
+
+def test_calendar_keys_follow_their_patterns(spark):
+    times = spark.sql("SELECT explode(array(timestamp'1582-10-04 23:59:59', timestamp'1969-12-31 23:59:59.999', timestamp'2024-02-29 12:00:00', timestamp'+12345-05-06 00:00:00', null)) AS ts")
+    patterns = {"order_date": "yyyy-MM-dd", "order_year": "yyyy", "order_month": "yyyy-MM", "order_quarter": "yyyy-QQ"}
+    keys = order_calendar("ts")
+    assert keys.keys() == patterns.keys()
+    for row in times.select(*[F.struct(keys[name], F.date_format("ts", p)) for name, p in patterns.items()]).collect():
+        assert all(found == expected for found, expected in row)
