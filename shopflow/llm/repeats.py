@@ -26,11 +26,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.batches import stored
+
 #: Multiplier of the prefix hashes, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 #: Bytes of text in a part, and contexts from which a phrase counts as frequent.
 PART_BYTES, FREQUENT = 8 << 20, 1000
+#: Bytes of contexts that are compared at once, about, and the most lots that a group's contexts are dealt into for it.
+LOT_BYTES, LOTS = 256 << 10, 256
 _ENTRY = np.dtype([("phrase", "<u4"), ("context", "<u8")])
 _MANY = np.uint64(1 << 63)
 NOTHING, COPY, COMPARE, SPREAD = range(4)
@@ -212,8 +216,8 @@ def _spans(sorted_values: np.ndarray) -> tuple[list[int], list[int], list[int]]:
 
 
 def _compare(finder: Finder, kind: np.dtype) -> Callable[[pa.Table], pa.Table]:
-    def run(table: pa.Table) -> pa.Table:
-        """Windows of a group's contexts that equal one of lower order, as (stretch, first, end) per part."""
+    def repeats(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Windows that equal one of lower order: their parts, and rows of (stretch, first, end)."""
         part, stretch, order, count = (table.column(c).to_numpy() for c in ("part", "stretch", "order", "count"))
         units = [np.frombuffer(u, kind) for u in table.column("units").to_pylist()]
         offsets = np.cumsum([0, *map(len, units)])[:-1]
@@ -231,9 +235,17 @@ def _compare(finder: Finder, kind: np.dtype) -> Callable[[pa.Table], pa.Table]:
         begins = np.flatnonzero(repeat[:-1] & (~np.concatenate([[False], repeat[:-2]]) | (shift == 0)))
         stops = np.flatnonzero(repeat[:-1] & (~repeat[1:] | (np.append(shift[1:], 0) == 0))) + 1
         owner = at[begins]
-        rows = np.stack([stretch[owner], shift[begins], shift[stops - 1] + 1], axis=1).astype("<i4")
-        by = np.argsort(part[owner], kind="stable")
-        spans = list(zip(*_spans(part[owner][by])))
+        return part[owner], np.stack([stretch[owner], shift[begins], shift[stops - 1] + 1], axis=1).astype("<i4")
+
+    def run(table: pa.Table) -> pa.Table:
+        """The repeats among a group's contexts, per part. Equal windows are in one lot, so that only a lot needs its arrays at once."""
+        lots = min(LOTS, table.column("units").nbytes // LOT_BYTES + 1)
+        lot = table.column("lot").to_numpy() % lots
+        by = np.argsort(lot, kind="stable")
+        found = [repeats(table.take(by[a:b])) for _, a, b in zip(*_spans(lot[by]))]
+        part, rows = (np.concatenate(column) for column in zip(*found))
+        by = np.argsort(part, kind="stable")
+        spans = list(zip(*_spans(part[by])))
         return pa.table({"part": pa.array([p for p, _, _ in spans], pa.int32()), "group": pa.array([-1] * len(spans), pa.int32()),
                          "data": pa.array([rows[by[a:b]].tobytes() for _, a, b in spans], pa.binary())})
 
@@ -282,7 +294,7 @@ def without_repeats(docs: DataFrame, finder: Finder, finish: Callable[[str | Non
             units += [raw[s : s + n + finder.window - 1].tobytes() for s, n in zip(chosen.start[a:b].tolist(), chosen.count[a:b].tolist())]
         part = docs.column("part")[0].as_py() if docs.num_rows else 0
         return pa.table({"part": pa.array(np.full(len(sent), part, np.int32)), "group": pa.array((chosen.phrase % np.uint64(groups)).astype(np.int32)),
-                         "stretch": pa.array(sent.astype(np.int32)), "order": pa.array(chosen.order), "count": pa.array(chosen.count.astype(np.int32)), "units": pa.array(units, pa.binary())})
+                         "lot": pa.array((mix(chosen.phrase) % np.uint64(LOTS)).astype(np.int16)), "stretch": pa.array(sent.astype(np.int32)), "order": pa.array(chosen.order), "count": pa.array(chosen.count.astype(np.int32)), "units": pa.array(units, pa.binary())})
 
     def clean(docs: pa.Table, told: pa.Table) -> pa.Table:
         docs = _by_id(docs)
@@ -311,7 +323,9 @@ def without_repeats(docs: DataFrame, finder: Finder, finish: Callable[[str | Non
         return pa.table({c: docs.column(c) for c in carried} | {n: pa.array(list(c), k) for (n, k), c in zip(result.items(), columns)})
 
     told = texts.select("part", "doc_id", "text").groupBy("part").applyInArrow(send, "part int, group int, entries binary").groupBy("group").applyInArrow(_judge(finder.frequent), "part int, group int, data binary")
-    sent = texts.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(contexts, "part int, group int, stretch int, order long, count int, units binary")
+    # the entries take as much disk as the texts, and are freed before contexts are sent
+    told = stored(told, "verdicts")
+    sent = texts.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(contexts, "part int, group int, lot short, stretch int, order long, count int, units binary")
     repeats = sent.groupBy("group").applyInArrow(_compare(finder, kind), "part int, group int, data binary")
     kinds = dict(docs.dtypes)
     carried_schema = "".join(f"`{c}` {kinds[c]}, " for c in carried)

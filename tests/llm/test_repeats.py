@@ -6,13 +6,16 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shopflow.llm import shingle_join
 from shopflow.llm.components import connected_components
 from shopflow.llm.line_dedup import remove_lines, repeated_lines
-from shopflow.llm.repeated_bytes import remove_bytes
+from shopflow.llm.repeated_bytes import equal_strings, raw_bytes, remove_bytes
 from shopflow.llm.repeated_passages import remove_passages
+from shopflow.llm.repeats import Finder, _compare
 from shopflow.llm.shingle_join import BUCKETS, common_buckets, shingles, similar_documents
 
 
@@ -44,6 +47,20 @@ def test_repeated_bytes(docs, texts):
         assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in remove_bytes(docs, **steer).collect()} == expected
 
 
+def test_contexts_of_a_group_are_compared_in_lots():
+    # 300 made-up contexts, which two parts have
+    draw, together = np.random.default_rng(5), []
+    units = [draw.bytes(4000) for _ in range(300)] * 2
+    column = lambda values, kind: pa.array(np.array(values, kind))
+    table = pa.table({"part": column([0] * 300 + [1] * 300, "i4"), "lot": column([i % 256 for i in range(300)] * 2, "i2"), "stretch": column([*range(300)] * 2, "i4"),
+                      "order": column([0] * 300 + [1] * 300, "i8"), "count": column([3951] * 600, "i4"), "units": pa.array(units, pa.binary())})
+    group = lambda data, starts, depth: together.append(len(data)) or equal_strings(data, starts, depth)
+    found = _compare(Finder(50, 25, False, raw_bytes, raw_bytes, group), np.dtype("u1"))(table)
+    ranges = np.frombuffer(found.column("data")[0].as_py(), "<i4").reshape(-1, 3)
+    assert found.column("part").to_pylist() == [1] and sorted(map(tuple, ranges.tolist())) == [(i, 0, 3951) for i in range(300)]
+    assert sum(together) == 2_400_000 and max(together) < 400_000
+
+
 def test_similar_documents(docs, texts):
     sets = {}
     for doc_id, text in texts:
