@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import gold, quality, silver
 from shopflow.operators.layout import TABLE_LAYOUTS, bound_columns
-from shopflow.sources.sinks import set_table_properties, store_table, table_properties
+from shopflow.sources.sinks import set_table_properties, store_table, table_details, table_properties
 
 NAMESPACE = "retail"
 
@@ -156,6 +156,25 @@ def read_layer(spark: SparkSession, table: str, namespace: str = NAMESPACE) -> D
     return spark.table(f"{namespace}.{table}")
 
 
+def copy_layer_tables(spark: SparkSession, source: str, target: str) -> None:
+    """Store the twelve tables of namespace ``source`` in ``target`` too.
+
+    The copies have files of their own, clustered like the originals, and the
+    same comments and properties, rule counts included.
+    """
+    cost = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(cost)
+    # no task reads from two files then, so that each new file covers as narrow a range as the old one
+    spark.conf.set(cost, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    try:
+        for t in TABLES:
+            props = {k: v for k, v in table_properties(spark, f"{source}.{t}").items() if not k.startswith("transient")}
+            fmt = table_details(spark, f"{source}.{t}")["Provider"]
+            store_table(read_layer(spark, t, source), t, target, quality=layer_of(t), comment=COMMENTS[t], properties=props, fmt=fmt)
+    finally:
+        spark.conf.set(cost, before)
+
+
 def count_tables(spark: SparkSession, namespace: str = NAMESPACE, extra=None) -> DataFrame:
     """Stored rows of each of the twelve tables, beside its layer or the columns that ``extra`` gives for its name."""
     out = None

@@ -26,6 +26,7 @@ from shopflow.plans.layers import (
     NAMESPACE,
     TABLES,
     build_gold,
+    copy_layer_tables,
     count_tables,
     environment_namespace,
     list_published,
@@ -546,12 +547,14 @@ def publish_tables(spark: SparkSession, source_dir: str, schema: str = "retail",
 def publish_tables_prod(spark: SparkSession, source_dir: str, schema: str = "retail", as_of=REPORTING_CUTOFF) -> DataFrame:
     """Publish into the development and the production namespace and list the latter's tables.
 
+    The tables are built once, for development, and copied to production.
     ``separate`` tells whether no development table uses the same files.
     """
-    publish_tables(spark, source_dir, schema, "dev", as_of)
-    listed = publish_tables(spark, source_dir, schema, "prod", as_of)
-    dev, prod = ({t: table_details(spark, f"{schema}_{env}.{t}")["Location"] for t in TABLES} for env in ("dev", "prod"))
-    return listed.withColumn("separate", F.col("table_name").isin([t for t in TABLES if prod[t] not in dev.values()]))
+    source, target = (environment_namespace(schema, env) for env in ("dev", "prod"))
+    refresh_all(spark, source_dir, as_of, source)
+    copy_layer_tables(spark, source, target)
+    dev, prod = ({t: table_details(spark, f"{namespace}.{t}")["Location"] for t in TABLES} for namespace in (source, target))
+    return list_published(spark, target).withColumn("separate", F.col("table_name").isin([t for t in TABLES if prod[t] not in dev.values()]))
 
 
 # ---------------------------------------------------------------- layout

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shopflow.operators import layout
-from shopflow.plans import retail
+from shopflow.plans import layers, retail
 from shopflow.sources import sinks
 from shopflow.sources.sinks import store_table
 
@@ -82,3 +82,20 @@ def test_derived_columns_are_not_carried_through_clustering(spark, sf001, monkey
     stored = retail.silver_orders(spark, sf001, namespace="layout_derived")
     assert "order_size" in stored.columns and stored.where("order_size IS NOT NULL").count()
     assert clustered == [spark.read.parquet(f"{sf001}/shop_orders.parquet").columns]
+
+
+def test_copied_tables_keep_rows_properties_and_narrow_files(spark):
+    numbers = spark.range(4000).withColumn("word", F.concat(F.lit("word "), "id"))
+    for table in layers.TABLES:
+        store_table(numbers, table, "copied_dev", layout=("id",), files=4, properties={"rule.own.failed": "3"})
+    for _ in range(2):  # again, over the first copies
+        layers.copy_layer_tables(spark, "copied_dev", "copied_prod")
+    by_place = lambda name: sorted(r["id"] for r in file_ranges(spark, name, ["id"]))
+    for table in layers.TABLES:
+        old, new = f"copied_dev.{table}", f"copied_prod.{table}"
+        assert sorted(spark.table(new).collect()) == numbers.collect()
+        assert by_place(new) == by_place(old) and len(by_place(new)) == 4
+        assert not set(spark.table(new).inputFiles()) & set(spark.table(old).inputFiles())
+        assert sinks.table_properties(spark, new)["rule.own.failed"] == "3"
+        assert sinks.table_properties(spark, new)["quality"] == layers.layer_of(table)
+        assert spark.catalog.getTable(new).description == layers.COMMENTS[table]
