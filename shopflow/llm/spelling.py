@@ -4,6 +4,10 @@ Near words are found by pivotal grams. The letter pairs of a word, rarest
 first, give a short prefix, and two disjoint pairs of that prefix are its
 pivots. One edit can't touch both, so of two near words one has a pivot that
 is in the other's prefix.
+
+Tables that grow with the vocabulary are joined by sorting. Spark judges their
+size by the short list of words they come from, and would send them whole
+through the driver.
 """
 
 from __future__ import annotations
@@ -122,7 +126,7 @@ def near_words(words: DataFrame) -> DataFrame:
         F.struct(F.col("a.word"), F.col("b.word").alias("near"), F.col("b.n").alias("near_n")),
         F.struct(F.col("b.word"), F.col("a.word").alias("near"), F.col("a.n").alias("near_n")),
     )
-    return left.join(right, near).select(F.inline(both)).groupBy("word", "near").agg(F.first("near_n").alias("near_n"))
+    return left.join(right.hint("merge"), near).select(F.inline(both)).groupBy("word", "near").agg(F.first("near_n").alias("near_n"))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -134,7 +138,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     links = stored(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = stored(links.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "spelling-roots")
+        moved = stored(links.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "spelling-roots")
         links = moved.select("word", "root")
         if moved.where("moved").isEmpty():
             return links
@@ -158,7 +162,7 @@ def spelling_variants(docs: DataFrame, min_letters: int = 5, min_count: int = 3,
     best = F.min(F.struct((-F.col("near_n")).alias("order"), "near"))
     near = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     common = -F.col("best.order") >= 2 * F.col("n")
-    found = words.join(near, "word", "left").select(
+    found = words.join(near.hint("merge"), "word", "left").select(
         "word",
         F.when(common, F.col("best.near")).alias("form"),
         "n",
@@ -167,4 +171,4 @@ def spelling_variants(docs: DataFrame, min_letters: int = 5, min_count: int = 3,
     )
     found = stored(found, "spelling-forms")
     roots = _roots(found.where("form IS NOT NULL"))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

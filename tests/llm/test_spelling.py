@@ -51,3 +51,13 @@ def test_empty_tables_and_short_words(spark):
     assert spelling.spelling_variants(docs).count() == 0
     with pytest.raises(ValueError):
         spelling.spelling_variants(docs, min_letters=3)
+
+
+def test_no_table_of_words_is_broadcast(spark, capsys):
+    # a word list that is small by itself; its keys are many times as large
+    words = spark.createDataFrame([("colour", 9), ("color", 30), ("colours", 4)], "word string, n long")
+    docs = spark.createDataFrame([(1, "colour color " * 3 + "color " * 9)], "doc_id long, text string")
+    for found in (spelling.near_words(words), spelling.spelling_variants(docs)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
