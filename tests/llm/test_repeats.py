@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shopflow.llm import shingle_join
-from shopflow.llm.components import connected_components
+from shopflow.llm.components import connected_components, linked_by_meetings
 from shopflow.llm.line_dedup import remove_lines, repeated_lines
 from shopflow.llm.repeated_bytes import equal_strings, raw_bytes, remove_bytes
 from shopflow.llm.repeated_passages import remove_passages
@@ -137,3 +137,22 @@ def test_lines_of_very_many_words_repeat_too(spark):
     long = "same word " * 40_000
     docs = spark.createDataFrame([(1, long), (2, "a line of its own\n" + long)], "doc_id long, text string")
     assert [tuple(r) for r in repeated_lines(docs).collect()] == [(2, 1)]
+
+
+def test_connected_nodes_are_not_compared_again(spark):
+    meetings = spark.createDataFrame([(key, node) for key in range(6) for node in range(20)], "key long, node long")
+    group, again = {node: node for node in range(20)}, []
+
+    def compare(pairs):
+        asked = [tuple(r) for r in pairs.collect()]
+        again.extend((a, b) for a, b in asked if group[a] == group[b])
+        for a, b in asked:
+            if a % 2 == b % 2:
+                old, new = group[a], group[b]
+                group.update({node: new for node, g in group.items() if g == old})
+        return pairs.where("a % 2 = b % 2")
+
+    # within one call, pairs are compared together, so only later calls can ask again
+    found = connected_components(linked_by_meetings(meetings, compare)).collect()
+    assert {r.node: r.component for r in found} == {node: node % 2 for node in range(20)}
+    assert again == []
