@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import shingle_join
 from shopflow.llm.components import connected_components, linked_by_meetings
-from shopflow.llm.line_dedup import remove_lines, repeated_lines
+from shopflow.llm.line_dedup import _counts, _surplus, remove_lines, repeated_lines
 from shopflow.llm.repeated_bytes import equal_strings, raw_bytes, remove_bytes
 from shopflow.llm.repeated_passages import remove_passages
 from shopflow.llm.repeats import Finder, _compare
@@ -139,6 +139,21 @@ def test_lines_of_very_many_words_repeat_too(spark):
     assert [tuple(r) for r in repeated_lines(docs).collect()] == [(2, 1)]
 
 
+def test_counted_characters_never_exceed_the_edits(spark):
+    # made-up lines of random letters, with up to twelve random edits
+    draw, rows = random.Random(5), []
+    for _ in range(200):
+        line = [draw.choice("abcdefgh é7") for _ in range(80)]
+        copy = list(line)
+        for _ in range(draw.randint(0, 12)):
+            copy[draw.randrange(80)] = draw.choice(["", "x", "ee"])
+        rows.append(("".join(line), "".join(copy)))
+    rows.append(("a" * 400, "t" * 400))
+    pairs = spark.createDataFrame(rows, "a string, b string").select(F.levenshtein("a", "b").alias("edits"), _counts(F.col("a")).alias("left"), _counts(F.col("b")).alias("right"))
+    found = pairs.select("edits", _surplus("left", "right").alias("more"), _surplus("right", "left").alias("less")).collect()
+    assert all(max(r.more, r.less) <= r.edits for r in found) and found[-1].more == 255
+
+
 def test_connected_nodes_are_not_compared_again(spark):
     meetings = spark.createDataFrame([(key, node) for key in range(6) for node in range(20)], "key long, node long")
     group, again = {node: node for node in range(20)}, []
